@@ -37,12 +37,16 @@ def nonfinite_kind(loss: Column) -> Column:
 def compact_steps(steps: DataFrame) -> DataFrame:
     """One row per (run_id, step): highest attempt, then latest logged_at, then largest loss.
 
-    The winner is the maximum of ``struct(attempt, logged_at, loss)``; Spark
-    orders NaN above every number and null below, which is the tie rule for
-    copies.  ``max`` combines map-side, so only one row per key and task is
-    shuffled.
+    The winner is the maximum of an ordering struct: attempt, logged_at, then
+    the loss ranked null < number < NaN, then its value.  ``max`` combines
+    map-side, so only one row per key and task is shuffled.
     """
-    best = F.max(F.struct("attempt", "logged_at", "loss")).alias("best")
+    loss = F.col("loss")
+    loss_rank = F.when(loss.isNull(), 0).when(F.isnan(loss), 2).otherwise(1)
+    key = F.struct(
+        "attempt", "logged_at", loss_rank.alias("r"), F.coalesce(loss, F.lit(0.0)).alias("v"), "loss"
+    )
+    best = F.max(key).alias("best")
     return steps.groupBy("run_id", "step").agg(best).select(
         "run_id", "step", "best.attempt", "best.loss", "best.logged_at"
     )

@@ -24,13 +24,16 @@ BLOCK_EVERY = 1978
 # DuckDB text of the compaction rule shared by the reference SQL below.
 COMPACTION_CTE = """
 compacted AS (
-  SELECT run_id, step, arg_max(attempt, k) AS attempt, arg_max(loss, k) AS loss,
-         arg_max(logged_at, k) AS logged_at
-  FROM (SELECT *, (attempt, logged_at,
-                   CASE WHEN loss IS NULL THEN 0 WHEN isnan(loss) THEN 2 ELSE 1 END,
-                   coalesce(CASE WHEN isnan(loss) THEN NULL ELSE loss END, 0)) AS k
-        FROM step_log)
-  GROUP BY run_id, step
+  SELECT run_id, step, w.attempt AS attempt, w.loss AS loss, w.logged_at AS logged_at
+  FROM (
+    SELECT run_id, step,
+           arg_max({'attempt': attempt, 'loss': loss, 'logged_at': logged_at}, k) AS w
+    FROM (SELECT *, (attempt, logged_at,
+                     CASE WHEN loss IS NULL THEN 0 WHEN isnan(loss) THEN 2 ELSE 1 END,
+                     coalesce(CASE WHEN isnan(loss) THEN NULL ELSE loss END, 0)) AS k
+          FROM step_log)
+    GROUP BY run_id, step
+  )
 )"""
 
 STEP_LOG_COMPACTION_SQL = f"WITH {COMPACTION_CTE} SELECT * FROM compacted"
@@ -59,6 +62,32 @@ SELECT run_id, count(*) FILTER (WHERE n_att >= 2)::BIGINT AS n_relogged,
        max(max_att) AS max_attempt, sum(copies)::BIGINT AS n_copies
 FROM per_step GROUP BY run_id HAVING count(*) FILTER (WHERE n_att >= 2) > 0"""
 
+RUN_LOSS_SUMMARY_SQL = f"""WITH {COMPACTION_CTE},
+s AS (
+  SELECT run_id, count(*)::BIGINT AS n_steps, min(step) AS first_step, max(step) AS last_step,
+         arg_min(step, (loss, step)) FILTER (WHERE isfinite(loss)) AS lowest_step,
+         min(loss) FILTER (WHERE isfinite(loss)) AS lowest_loss
+  FROM compacted GROUP BY run_id
+)
+SELECT s.run_id, r.name, s.n_steps, s.first_step,
+       (SELECT c.loss FROM compacted c WHERE c.run_id = s.run_id AND c.step = s.first_step) AS first_loss,
+       s.lowest_step, s.lowest_loss, s.last_step,
+       (SELECT c.loss FROM compacted c WHERE c.run_id = s.run_id AND c.step = s.last_step) AS last_loss
+FROM s LEFT JOIN runs r USING (run_id)"""
+
+FIRST_NONFINITE_STEP_SQL = f"""WITH {COMPACTION_CTE},
+nf AS (
+  SELECT run_id, min(step) AS step, count(*)::BIGINT AS n_nonfinite
+  FROM compacted WHERE isnan(loss) OR isinf(loss) GROUP BY run_id
+)
+SELECT nf.run_id, nf.step,
+       (SELECT CASE WHEN isnan(c.loss) THEN 'nan' WHEN c.loss > 0 THEN 'inf' ELSE '-inf' END
+        FROM compacted c WHERE c.run_id = nf.run_id AND c.step = nf.step) AS kind,
+       (SELECT max(c.step) FROM compacted c
+        WHERE c.run_id = nf.run_id AND c.step < nf.step AND isfinite(c.loss)) AS last_finite_step,
+       nf.n_nonfinite
+FROM nf"""
+
 # DuckDB text of the metric-file parse.
 METRIC_PARSE_CTE = r"""
 metric_body AS (
@@ -94,6 +123,21 @@ SELECT preset, optimizer, count(DISTINCT run_id)::BIGINT AS n_runs,
        avg(accuracy) FILTER (WHERE split = 'test') AS test
 FROM results WHERE NOT isnan(accuracy) GROUP BY preset, optimizer"""
 
+BEST_RUN_PER_CONFIG_SQL = f"""WITH {RUN_RESULTS_CTE},
+per_run AS (
+  SELECT run_id, preset, optimizer,
+         max(accuracy) FILTER (WHERE split = 'test') AS test,
+         max(accuracy) FILTER (WHERE split = 'val') AS val
+  FROM results WHERE NOT isnan(accuracy) GROUP BY run_id, preset, optimizer
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY preset, optimizer ORDER BY test DESC, run_id) AS rn,
+         count(*) OVER (PARTITION BY preset, optimizer) AS n_runs
+  FROM per_run WHERE test IS NOT NULL
+)
+SELECT preset, optimizer, run_id, (SELECT lr FROM runs WHERE runs.run_id = ranked.run_id) AS lr,
+       test, val, n_runs::BIGINT AS n_runs
+FROM ranked WHERE rn = 1"""
+
 LOSS_CURVE_REPORT_SQL = f"""WITH {METRIC_PARSE_CTE},
 curves AS (
   SELECT m.run_id, r.preset, r.optimizer, r.log_mode, m.point, m.value,
