@@ -171,6 +171,14 @@ def scale_pixels(df: DataFrame, size: int = 32, divisor: float = 255.0) -> DataF
     return df.mapInArrow(lambda it: _scale_batches(it, divisor, size * size), schema)
 
 
+def sample_pixels(link: DataFrame, files: DataFrame, crop: int, size: int = 32) -> DataFrame:
+    """Linked manifest rows with status ``ok`` and their prepared 8-bit image as ``pix`` bytes."""
+    ok = link.filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id")
+    return ok.join(prepared_pixels(files, crop, size), "file_id", "inner").select(
+        "line_id", "split", "label", "file_id", "pix"
+    )
+
+
 def build_samples(
     link: DataFrame, files: DataFrame, crop: int, size: int = 32, divisor: float = 255.0
 ) -> DataFrame:
