@@ -12,7 +12,7 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage cuts and intermediate tables go there.  When the setting is
-    missing on a local master a fresh temporary folder is created and set;
+    missing on a local master a fresh temporary folder is created and used;
     on a cluster a missing setting is an error, since a machine-local folder
     would not be visible to the executors.
     """
@@ -26,7 +26,6 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master.startswith("local"):
         local = tempfile.mkdtemp(prefix="imageframe-")
-        spark.conf.set("spark.checkpoint.dir", local)
         spark.sparkContext.setCheckpointDir(local)
         return local
     raise RuntimeError(
