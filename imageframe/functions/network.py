@@ -122,24 +122,37 @@ def _pool_backward_nhwc(a: np.ndarray, pooled: np.ndarray, grad: np.ndarray) ->
     """Route each 2x2 tile's gradient to its first maximum in row-major order."""
     n, h, w, c = a.shape
     oh, ow = h // 2, w // 2
+    tiles = a[:, : oh * 2, : ow * 2, :]
+    if not tiles.flags.c_contiguous:
+        tiles = np.ascontiguousarray(tiles)
+    hit = tiles.reshape(n, oh, 2, ow, 2, c) == pooled[:, :, None, :, None, :]
+    # Keep only the first hit of each tile: (0,0), (0,1), (1,0), (1,1).
+    seen = hit[:, :, 0, :, 0, :].copy()
+    for du, dv in ((0, 1), (1, 0), (1, 1)):
+        cell = hit[:, :, du, :, dv, :]
+        cell &= ~seen
+        seen |= cell
+    routed = (hit * grad[:, :, None, :, None, :]).reshape(n, oh * 2, ow * 2, c)
+    if (oh * 2, ow * 2) == (h, w):
+        return routed
     out = np.zeros_like(a)
-    taken = np.zeros(pooled.shape, dtype=bool)
-    for du, dv in ((0, 0), (0, 1), (1, 0), (1, 1)):
-        view = a[:, du : oh * 2 : 2, dv : ow * 2 : 2, :]
-        hit = (view == pooled) & ~taken
-        out[:, du : oh * 2 : 2, dv : ow * 2 : 2, :] = np.where(hit, grad, 0.0)
-        taken |= hit
+    out[:, : oh * 2, : ow * 2, :] = routed
     return out
 
 
-def _col2im_add(dcols: np.ndarray, shape: tuple[int, int, int, int], f: int) -> np.ndarray:
-    n, h, w, c = shape
-    oh, ow = h - f + 1, w - f + 1
-    d = np.ascontiguousarray(dcols.reshape(n, oh, ow, c, f, f).transpose(4, 5, 0, 1, 2, 3))
+def _conv_input_grad(dz: np.ndarray, w: np.ndarray, shape: tuple[int, int, int, int]) -> np.ndarray:
+    """Gradient of a valid cross-correlation with respect to its (n, h, w, c) input.
+
+    ``dz`` is the output gradient as an (n*oh*ow, o) matrix; each filter tap
+    (u, v) adds ``dz @ W[:, :, u, v]`` to the input window it read.
+    """
+    n, h, wd, c = shape
+    f = w.shape[2]
+    oh, ow = h - f + 1, wd - f + 1
     dx = np.zeros(shape)
     for u in range(f):
         for v in range(f):
-            dx[:, u : u + oh, v : v + ow, :] += d[u, v]
+            dx[:, u : u + oh, v : v + ow, :] += (dz @ w[:, :, u, v]).reshape(n, oh, ow, c)
     return dx
 
 
@@ -218,7 +231,7 @@ def loss_and_gradients(
     dz2m = dz2.reshape(-1, w2.shape[0])
     g["conv2.weight"] = (dz2m.T @ c["cols2"]).reshape(w2.shape)
     g["conv2.bias"] = dz2m.sum(axis=0)
-    dp1 = _col2im_add(dz2m @ w2.reshape(w2.shape[0], -1), c["p1"].shape, w2.shape[2])
+    dp1 = _conv_input_grad(dz2m, w2, c["p1"].shape)
     dz1 = _act_back(_pool_backward_nhwc(c["a1"], c["p1"], dp1), c["z1"], c["a1"], kind)
     w1 = p["conv1.weight"]
     dz1m = dz1.reshape(-1, w1.shape[0])
