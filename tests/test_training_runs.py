@@ -111,3 +111,23 @@ def test_indexed_csv_layout(spark):
     T.write_indexed_csv(spark, [3.5, float("nan"), 0.25], path)
     lines = [r["value"] for r in spark.read.text(path).collect()]
     assert lines == [",0", "0,3.5", "1,nan", "2,0.25"]
+
+
+def test_bootstrap_run_learns_the_class_pattern(spark, sf001):
+    """2,000 bootstrap steps of the wide ReLU network score far above chance (0.02) on held-out rows."""
+    scores = T.bootstrap_training_run(
+        spark, sf001, "wide_relu", 64, T.WIDE_RULE, "sum", 2_000, "first", "test-wide-run"
+    ).collect()
+    assert {r["split"] for r in scores} == {"val", "test"}
+    n = sum(r["n"] for r in scores)
+    correct = sum(r["correct"] for r in scores)
+    assert n > 0 and correct / n >= 0.25
+    for r in scores:
+        assert r["accuracy"] == pytest.approx(r["correct"] / r["n"])
+
+
+def test_epoch_history_has_one_row_per_epoch(spark, sf001):
+    history = T.epoch_shuffle_training_run(spark, sf001, epochs=12).orderBy("epoch").collect()
+    assert [r["epoch"] for r in history] == list(range(12))
+    assert all(np.isfinite(r["loss"]) and np.isfinite(r["val_loss"]) for r in history)
+    assert all(0.0 <= r["val_accuracy"] <= 1.0 for r in history)
