@@ -131,3 +131,21 @@ def test_epoch_history_has_one_row_per_epoch(spark, sf001):
     assert [r["epoch"] for r in history] == list(range(12))
     assert all(np.isfinite(r["loss"]) and np.isfinite(r["val_loss"]) for r in history)
     assert all(0.0 <= r["val_accuracy"] <= 1.0 for r in history)
+
+
+def test_saved_checkpoints_hold_the_weights_at_their_step(spark):
+    from imageframe.sources import params as P
+
+    rows = _batch_rows(4, 3, seed=21)
+    start = N.init_network("wide_relu", 2)
+    folder = os.path.join(tempfile.mkdtemp(prefix="ckpt-"), "checkpoints")
+    settings = TrainSettings(T.WIDE_RULE, "sum", segment_steps=1)
+    fit_network(spark, spark.createDataFrame(rows, SCHEMA), start, settings, tempfile.mkdtemp(prefix="fit-"),
+                on_segment=T.checkpoint_saver(spark, folder, every=2))
+    for step in (2, 4):
+        saved, doc = P.load_model(spark, f"{folder}/step={step}")
+        assert doc["preset"] == "wide_relu"
+        want, _ = _numpy_steps([r for r in rows if r[0] < step], start, T.WIDE_RULE, "sum")
+        got = {r["name"]: np.asarray(r["data"]).reshape(r["shape"]) for r in saved.collect()}
+        for name in N.PARAM_NAMES:
+            np.testing.assert_allclose(got[name], want.params[name], rtol=1e-10, atol=1e-14)
