@@ -208,3 +208,25 @@ def test_dropout_job_matches_hash_rule(spark, sf001):
         kept += keep
         assert out[line_id]["data"][pos] == pytest.approx(v / 0.5 if keep else 0.0)
     assert out[line_id]["kept"] == kept
+
+
+def test_confusion_counts_agree_with_per_class_accuracy(spark, sf001):
+    from imageframe.plans import scoring
+
+    cells = scoring.confusion_counts(spark, sf001).collect()
+    per_class = {(r["split"], r["label"]): r for r in scoring.per_class_accuracy(spark, sf001).collect()}
+    assert cells
+    totals, hits, predicted = {}, {}, {}
+    for c in cells:
+        key = (c["split"], c["label"])
+        totals[key] = totals.get(key, 0) + c["n"]
+        if c["label"] == c["prediction"]:
+            hits[key] = c["n"]
+        pkey = (c["split"], c["prediction"])
+        predicted[pkey] = predicted.get(pkey, 0) + c["n"]
+    assert totals == {k: r["n"] for k, r in per_class.items()}
+    assert {k: hits.get(k, 0) for k in totals} == {k: r["correct"] for k, r in per_class.items()}
+    assert all(predicted.get(k, 0) == r["predicted"] for k, r in per_class.items())
+    for key in totals:
+        shares = sum(c["share"] for c in cells if (c["split"], c["label"]) == key)
+        assert abs(shares - 1.0) < 1e-9
