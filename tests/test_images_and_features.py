@@ -7,7 +7,6 @@ import os
 import urllib.parse
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
