@@ -149,3 +149,18 @@ def test_saved_checkpoints_hold_the_weights_at_their_step(spark):
         got = {r["name"]: np.asarray(r["data"]).reshape(r["shape"]) for r in saved.collect()}
         for name in N.PARAM_NAMES:
             np.testing.assert_allclose(got[name], want.params[name], rtol=1e-10, atol=1e-14)
+
+
+def test_metric_files_round_trip(spark):
+    from imageframe.sources.metric_files import metric_quarantine, parse_metric_lines, read_metric_files
+
+    folder = tempfile.mkdtemp(prefix="metrics-")
+    losses = [3.912, 2.75, float("nan"), 1e-7]
+    T.write_indexed_csv(spark, losses, f"{folder}/loss")
+    T.write_indexed_csv(spark, [76.0, 102.0], f"{folder}/result")
+    lines = read_metric_files(spark, {(5, "loss"): f"{folder}/loss", (5, "result"): f"{folder}/result"})
+    assert metric_quarantine(lines).count() == 0
+    got = {(r["file"], r["point"]): r["value"] for r in parse_metric_lines(lines).collect()}
+    assert [got[("loss", i)] for i in (0, 1, 3)] == [3.912, 2.75, 1e-7]
+    assert np.isnan(got[("loss", 2)])
+    assert (got[("result", 0)], got[("result", 1)]) == (76.0, 102.0)
