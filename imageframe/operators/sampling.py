@@ -79,6 +79,7 @@ def bootstrap_draws(
     batch_size: int,
     draw_tag: Sequence = ("draw",),
     row_tag: str = "row",
+    first_draw: int = 0,
 ) -> DataFrame:
     """``n_draws`` uniform draws with replacement, in batches of ``batch_size``.
 
@@ -87,6 +88,8 @@ def bootstrap_draws(
     population columns plus ``draw`` and ``batch_id``; an empty population
     gives no rows.  The draw table and the ranked population meet in one
     equi-join on the rank, which spreads evenly because ranks are uniform.
+    ``first_draw`` starts the draw numbers there, so a long schedule can be
+    drawn in consecutive parts that together equal one draw of the whole.
     """
     n = population.count()
     if n == 0:
@@ -94,7 +97,7 @@ def bootstrap_draws(
             F.lit(0).cast("bigint").alias("draw"), F.lit(0).cast("bigint").alias("batch_id"), "*"
         ).limit(0)
     ranked = hash_rank(population, key, seed, row_tag, n)
-    draws = spark.range(n_draws).select(
+    draws = spark.range(first_draw, first_draw + n_draws).select(
         F.col("id").alias("draw"),
         F.floor(F.col("id") / batch_size).cast("bigint").alias("batch_id"),
         F.pmod(seeded_hash(seed, *draw_tag, F.col("id")), F.lit(n)).alias("rank"),

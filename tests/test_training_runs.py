@@ -164,3 +164,30 @@ def test_metric_files_round_trip(spark):
     assert [got[("loss", i)] for i in (0, 1, 3)] == [3.912, 2.75, 1e-7]
     assert np.isnan(got[("loss", 2)])
     assert (got[("result", 0)], got[("result", 1)]) == (76.0, 102.0)
+
+
+@pytest.mark.parametrize("per_wave,segment", [(2, 1), (3, 2), (10, 5)])
+def test_training_in_waves_equals_one_run(spark, per_wave, segment):
+    rows = _batch_rows(7, 3, seed=31)
+    start = N.init_network("classic_relu", 6)
+    want, want_losses = _numpy_steps(rows, start, T.MOMENTUM_RULE, "mean")
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = T.train_in_waves(
+        spark, lambda lo, hi: df.filter((df.step >= lo) & (df.step < hi)), 7, per_wave, start,
+        TrainSettings(T.MOMENTUM_RULE, "mean", segment_steps=segment), tempfile.mkdtemp(prefix="waves-"),
+    )
+    assert got.steps_done == 7
+    np.testing.assert_allclose(got.losses, want_losses, rtol=1e-12)
+    for name in N.PARAM_NAMES:
+        np.testing.assert_allclose(got.net.params[name], want.params[name], rtol=1e-10, atol=1e-14)
+
+
+def test_bootstrap_draws_in_parts_equal_one_draw(spark):
+    from imageframe.operators import sampling as S
+
+    pop = spark.range(37).withColumnRenamed("id", "key")
+    whole = S.bootstrap_draws(spark, pop, "key", 96, 42, 32)
+    parts = S.bootstrap_draws(spark, pop, "key", 64, 42, 32).unionByName(
+        S.bootstrap_draws(spark, pop, "key", 32, 42, 32, first_draw=64)
+    )
+    assert sorted(whole.collect()) == sorted(parts.collect())
