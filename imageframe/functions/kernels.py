@@ -164,13 +164,16 @@ def max_pool(x: np.ndarray, size: int = 2) -> np.ndarray:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    """Logistic function without overflow for large arguments of either sign."""
-    out = np.empty_like(x, dtype=np.float64)
-    pos = x >= 0
-    out[pos] = 1.0 / (1.0 + np.exp(-x[pos]))
-    ex = np.exp(x[~pos])
-    out[~pos] = ex / (1.0 + ex)
-    return out
+    """Logistic function without overflow for large arguments of either sign.
+
+    With ``e = exp(-|x|)`` (never above 1) the value is ``1 / (1 + e)`` for
+    ``x >= 0`` and ``e / (1 + e)`` otherwise: one exponential per element and
+    full relative precision for tiny outputs.
+    """
+    x = np.asarray(x, dtype=np.float64)
+    e = np.exp(-np.abs(x))
+    r = 1.0 / (1.0 + e)
+    return np.where(x >= 0, r, e * r)
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
