@@ -302,7 +302,7 @@ def export_loss_curves(spark: SparkSession, steps: DataFrame, runs: DataFrame, o
 
 
 def metrics_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every run's loss curve in the original CSV layout and return its lines."""
+    """Write every run's loss curve in the indexed CSV layout and return its lines."""
     steps = read_table(spark, data_dir, "step_log")
     runs = read_table(spark, data_dir, "runs")
     return export_loss_curves(spark, steps, runs, fresh_dir(spark, "loss-csv"))

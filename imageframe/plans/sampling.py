@@ -10,7 +10,7 @@ from imageframe.plans.ingest import HELD_OUT, MANIFEST_PARSE_CTE, load_clean_man
 
 SEED = 42
 BATCH_SIZE = 32
-#: Steps of the original wide-network training (one bootstrap batch per step).
+#: Steps of a wide-network training run (one bootstrap batch per step).
 WIDE_STEPS = 24_625
 EVAL_BATCH = 8
 
