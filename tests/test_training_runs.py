@@ -191,3 +191,34 @@ def test_bootstrap_draws_in_parts_equal_one_draw(spark):
         S.bootstrap_draws(spark, pop, "key", 32, 42, 32, first_draw=64)
     )
     assert sorted(whole.collect()) == sorted(parts.collect())
+
+
+def test_resuming_from_a_checkpoint_replays_the_next_steps(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from imageframe.sources import params as P
+    from imageframe.sources.tables import read_table
+
+    params = read_table(spark, sf001, "model_params")
+    runs = read_table(spark, sf001, "runs")
+    latest = P.latest_valid(P.checkpoint_checks(spark, params, runs)).orderBy("run_id").first()
+    if latest is None:
+        pytest.skip("no valid checkpoint in these tables")
+    run_id, step = int(latest["run_id"]), int(latest["step"])
+    run = runs.filter(F.col("run_id") == run_id).first()
+    start = P.load_network(params, runs, run_id, step)
+    work = tempfile.mkdtemp(prefix="resume-")
+    taken, last = T.resume_run(spark, sf001, run_id, step, step + 3, work)
+    assert taken == 2 and np.isfinite(last)
+
+    pixels = spark.read.parquet(f"{work}/pixels")
+    batch = T.bootstrap_step_rows(spark, sf001, pixels, 2, first_step=step + 1).collect()
+    rows = [(r["step"], r["position"], r["label"], r["pix"]) for r in batch]
+    rule = N.UpdateRule(run["optimizer"], lr=run["lr"], momentum=run["momentum"], reg=run["reg"], decay=run["decay"])
+    reduction = "sum" if run["optimizer"] == "ema_momentum" else "mean"
+    want, losses = _numpy_steps(rows, start, rule, reduction)
+    assert last == pytest.approx(losses[-1], rel=1e-12)
+    saved, _ = P.load_model(spark, f"{work}/model")
+    got = {r["name"]: np.asarray(r["data"]).reshape(r["shape"]) for r in saved.collect()}
+    for name in N.PARAM_NAMES:
+        np.testing.assert_allclose(got[name], want.params[name], rtol=1e-10, atol=1e-14)
