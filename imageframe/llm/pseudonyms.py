@@ -70,7 +70,10 @@ def _pieces(text: Column) -> Column:
             F.size(words) > 2,
             F.concat(F.array(text_piece(1, words[0])), name(2, gender, F.get(words, 1)), name(4, F.lit("surname"), F.get(words, 2))),
         ).otherwise(F.concat(F.array(text_piece(1, words[0])), name(2, F.lit("surname"), F.get(words, 1))))
-        return F.when(kind == "person", person).otherwise(F.array(piece(1, kind, found)))
+        # A phone number's country code stays.
+        code = F.when(kind == "phone", F.regexp_extract(found, r"^(?:\+\d{1,3}[ .-]?)?", 0)).otherwise("")
+        number = F.substring(found, F.length(code) + 1, F.length(found))
+        return F.when(kind == "person", person).otherwise(F.array(text_piece(1, code), piece(2, kind, number)))
 
     nothing = F.lit(None).cast("string")
     kept = F.transform(

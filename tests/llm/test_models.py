@@ -37,9 +37,9 @@ def test_private_values_are_replaced_consistently(replaced):
     mail = re.fullmatch(r"Write to (\S+@\S+) or (\S+@\S+)\.", text[1, 2])
     assert mail[1] == mail[2] == text[None, 1] != "ann.lee+x@mail.example.org"
     call = re.fullmatch(r"Call \+(\d) \((\d{3})\) (\d{3})-(\d{4}) or \+(\d) (\d{3}) (\d{3}) (\d{4}) from (\S+), port 80\.", text[2, 3])
-    assert call.groups()[:4] == call.groups()[4:8] != ("1", "017", "555", "7713")
+    assert call.groups()[:4] == call.groups()[4:8] != ("1", "017", "555", "7713") and call[1] == "1"
     assert text[1, 1] == f"repeated id, {call[9]}" and call[9] != "10.20.30.40"
-    card = re.fullmatch(r"Card (\d{4} \d{4} \d{4} \d{4}) and (\d{16}), account DE89[A-Z0-9]{18}\.", text[3, 3])
+    card = re.fullmatch(r"Card (\d{4} \d{4} \d{4} \d{4}) and (\d{16}), account DE[0-9]{20}\.", text[3, 3])
     digits = [int(d) for d in card[2]]
     assert card[1].replace(" ", "") == card[2] != "4111111111111111"
     assert (sum(digits[1::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[::2])) % 10 == 0
