@@ -31,6 +31,15 @@ LEAST, NEAR = 12, 8
 SEED = "seed bigint, doc_id bigint, word int, before bigint, after bigint, later bigint"
 
 
+def over_runs(best, values: np.ndarray) -> np.ndarray:
+    """``best`` (minimum or maximum) of each run of ``WINDOW`` values, a power of two, by doubling."""
+    size = 1
+    while size < WINDOW:
+        values = best(values[:-size], values[size:])
+        size *= 2
+    return values
+
+
 def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and places of a text's seeds, and the bytes (seed, 24) of the words around them."""
     count = len(codes) - SHINGLE + 1
@@ -41,8 +50,10 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + count]
         hashes ^= hashes >> np.uint64(29)
     if count > WINDOW:
-        runs = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
-        places = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+        # A shingle is the least of some run exactly if it is the greatest of the least ones around it.
+        least = over_runs(np.minimum, hashes)
+        padding = np.zeros(WINDOW - 1, np.uint64)
+        places = np.flatnonzero(hashes == over_runs(np.maximum, np.concatenate([padding, least, padding])))
     else:
         places = hashes.argmin(keepdims=True)
     around = np.concatenate([np.zeros(BEFORE, np.uint8), (codes >> np.uint64(56)).astype(np.uint8), np.zeros(AFTER, np.uint8)])
