@@ -8,6 +8,8 @@ shipped in the task closure.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -123,7 +125,8 @@ def dense_features(
 
 def _conv_batches(batches, col, out, shape, filters, bias, stride, padding):
     c, h, w = shape
-    for batch in batches:
+    # Unrolled patches take some 160 KB an image, so a few hundred are done at a time.
+    for batch in (b.slice(i, 256) for b in batches for i in range(0, max(1, b.num_rows), 256)):
         x = K.list_matrix(batch.column(col), c * h * w).reshape(-1, c, h, w)
         if padding:
             x = np.pad(x, ((0, 0), (0, 0), (padding, padding), (padding, padding)))
@@ -160,26 +163,37 @@ def conv_features(
 
 
 def pool_features(
-    df: DataFrame, col: str, in_shape: tuple[int, int, int], size: int = 2, out: str | None = None
+    df: DataFrame,
+    col: str,
+    in_shape: tuple[int, int, int],
+    size: int = 2,
+    stride: int | None = None,
+    padding: str = "valid",
+    out: str | None = None,
 ) -> DataFrame:
-    """Maximum of each non-overlapping ``size`` x ``size`` tile per channel (partial tiles dropped).
+    """Maximum of each ``size`` x ``size`` tile per channel; tiles start every ``stride`` (default ``size``) values.
 
-    Built from array expressions: every output cell takes ``array_max`` of its
-    tile's values, so the work stays in the JVM.
+    ``valid`` drops partial tiles.  ``same`` gives ceil(height / stride) rows,
+    likewise columns, and lets tiles reach over the edges, where only the
+    values inside count.
     """
-    c, h, w = in_shape
-    oh, ow = h // size, w // size
-    offsets = [u * w + v for u in range(size) for v in range(size)]
+    if padding not in ("valid", "same"):
+        raise ValueError(f"unknown padding {padding!r}")
+    (c, h, w), stride = in_shape, stride or size
+
+    def tiles(length: int) -> list[list[int]]:
+        if padding == "valid":
+            return [list(range(i, i + size)) for i in range(0, length - size + 1, stride)]
+        starts = range(0, length, stride)
+        before = max(starts[-1] + size - length, 0) // 2
+        return [[j for j in range(i - before, i - before + size) if 0 <= j < length] for i in starts]
+
+    # For each output cell the positions of its tile in a channel: small, and fixed by the shape.
+    cells = [[r * w + q for r in rows for q in columns] for rows in tiles(h) for columns in tiles(w)]
+    table = F.from_json(F.lit(json.dumps(cells)), "array<array<int>>")
     x = F.col(col)
-
-    def cell(k: Column) -> Column:
-        ch = F.floor(k / (oh * ow))
-        rem = k % (oh * ow)
-        base = ch * (h * w) + F.floor(rem / ow) * (size * w) + (rem % ow) * size
-        return F.array_max(F.array(*[F.element_at(x, (base + off + 1).cast("int")) for off in offsets]))
-
-    cells = F.transform(F.sequence(F.lit(0), F.lit(c * oh * ow - 1)), cell)
-    return df.withColumn(out or col, cells)
+    channel = lambda k: F.transform(table, lambda cell: F.array_max(F.transform(cell, lambda i: F.get(x, i + k * (h * w)))))
+    return df.withColumn(out or col, F.flatten(F.transform(F.sequence(F.lit(0), F.lit(c - 1)), channel)))
 
 
 # ------------------------------------------------------------------ dropout

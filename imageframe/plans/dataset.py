@@ -9,6 +9,8 @@ rounded once, clamped and scaled to [0, 1].
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +45,16 @@ def channel_layout_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.channel_layout_convert(read_table(spark, data_dir, "image_files"))
 
 
-def sample_table(spark: SparkSession, data_dir: str, crop: int) -> DataFrame:
-    """Model-ready samples with the given center crop (not written)."""
-    files = read_table(spark, data_dir, "image_files")
-    return prepare.build_samples(load_link(spark, data_dir), files, crop)
+def sample_table(spark: SparkSession, data_dir: str, crop: int, splits: Sequence[str] | None = None) -> DataFrame:
+    """Model-ready samples with the given center crop (not written).
+
+    With ``splits``, only the files that those splits name are decoded.
+    """
+    files, link = read_table(spark, data_dir, "image_files"), load_link(spark, data_dir)
+    if splits:
+        link = link.filter(F.col("split").isin(*splits))
+        files = files.join(link.select("file_id").distinct(), "file_id", "left_semi")
+    return prepare.build_samples(link, files, crop)
 
 
 def build_dataset(

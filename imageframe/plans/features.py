@@ -86,6 +86,6 @@ def max_pool_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable inverted dropout (keep 0.5, seed 42) over the train samples."""
-    samples = sample_table(spark, data_dir, 64).filter(F.col("split") == "train")
+    samples = sample_table(spark, data_dir, 64, ["train"])
     out = feat.dropout_features(samples.select("line_id", "data"), "data", "line_id", 0.5, 42)
     return out.select("line_id", "data", "kept")

@@ -17,7 +17,7 @@ from imageframe.sources.metric_files import curve_lines, metric_quarantine, pars
 from imageframe.sources.snapshots import commit_snapshot, latest_snapshot
 from imageframe.sources.tables import read_table, write_table
 
-#: Loss-curve spacing of the short (handcraft-style) runs and the epoch length of the long ones.
+#: Loss-curve spacing of the short (wide-network) runs and the epoch length of the long ones.
 FIRST_EVERY = 197
 BLOCK_EVERY = 1978
 
@@ -269,34 +269,34 @@ def run_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_runs(spark, lines, runs, fresh_dir(spark, "run-comparison"))
 
 
+#: Loss curve kind -> steps between its points.
+CURVE_STEPS = {"first": 197, "last": 1_978, "mean": 1_978}
+
+
 def export_loss_curves(spark: SparkSession, steps: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
-    """Write each run's loss curve as an indexed CSV file, one folder per run.
+    """Write the loss curve of each run that has steps as an indexed CSV file, one folder per run.
 
-    The curve kind follows ``runs.log_mode`` and its spacing ``runs.log_every``.
-    Returns the written lines ``run_id, line_no, line``.
+    The curve kind follows ``runs.log_mode``.  A run too short for a point has
+    a file with only the header.  Returns the written lines ``run_id, line_no,
+    line``.
     """
-    compacted = runlog.compact_steps(steps)
-    modes = runs.select("run_id", "log_mode", "log_every").join(
-        compacted.select("run_id").distinct(), "run_id", "left_semi"
-    )
-    curves = []
-    for (mode, every) in modes.select("log_mode", "log_every").distinct().collect():
-        ids = modes.filter((F.col("log_mode") == mode) & (F.col("log_every") == every)).select("run_id")
-        part = compacted.join(ids, "run_id", "left_semi")
-        curves.append(runlog.loss_history(part, int(every), mode))
-    if not curves:
-        return spark.createDataFrame([], "run_id bigint, line_no int, line string")
-    curve = curves[0]
-    for c in curves[1:]:
-        curve = curve.unionByName(c)
-    lines = curve_lines(curve)
+    logged = runlog.compact_steps(steps).join(runs.select("run_id", "log_mode"), "run_id")
+    write_table(logged, f"{out_dir}/steps", partition_by=["log_mode"])
+    logged = spark.read.schema(logged.schema).parquet(f"{out_dir}/steps")
+    curves = [
+        runlog.loss_history(logged.filter(F.col("log_mode") == mode), every, mode) for mode, every in CURVE_STEPS.items()
+    ]
+    curve = curves[0].unionByName(curves[1]).unionByName(curves[2])
+    lines = curve_lines(curve, keys=logged)
+    write_table(lines, f"{out_dir}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{out_dir}/lines")
     (
         lines.repartition("run_id")
         .sortWithinPartitions("run_id", "line_no")
         .select("run_id", "line")
         .write.mode("overwrite")
         .partitionBy("run_id")
-        .text(out_dir)
+        .text(f"{out_dir}/files")
     )
     return lines
 

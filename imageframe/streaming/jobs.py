@@ -12,23 +12,19 @@ with the same checkpoint resumes where the stopped query left off.
   late they arrive and a replayed batch adds nothing twice.
 * Loss windows are event-time windows with a watermark; a window is appended
   once the watermark passes its end.
-* Non-finite alerts keep one candidate per run in state and emit it once the
-  watermark passes the candidate's time; alerted runs stay in state.
-* Run progress is a streaming aggregate per run merged into a progress table.
+* Non-finite alerts and run progress are streaming aggregates per run, merged
+  into a table with one row for each run.
 
 Rows whose ``run_id`` is null are heartbeats: they only advance event time
-(they close windows and fire alert timeouts) and never reach a sink.
+(they close windows) and never reach a sink.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from imageframe.operators.runlog import STEP_COLUMNS, is_finite, is_nonfinite, nonfinite_kind
 from imageframe.sources.images import image_catalog
@@ -88,7 +84,9 @@ def _dedup_batch(spark: SparkSession, sink: str):
             return
         try:
             existing = spark.read.parquet(sink).filter(F.col("day").isin(days))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             existing = None
         if existing is not None:
             keys = [c for c in STEP_COLUMNS if c != "loss"]
@@ -139,60 +137,24 @@ def start_loss_windows(steps: DataFrame, sink: str, checkpoint: str, trigger=Non
 
 # ---------------------------------------------------------------- alerts
 
-ALERT_SCHEMA = "run_id bigint, step bigint, attempt int, logged_at timestamp, kind string"
-ALERT_STATE = "alerted boolean, step bigint, attempt int, logged_at timestamp, kind string"
-
-
-def _better(a: tuple, b: tuple | None) -> bool:
-    """Order of candidates: smaller step, then earlier time, then higher attempt."""
-    if b is None:
-        return True
-    return (a[0], a[2], -a[1]) < (b[0], b[2], -b[1])
-
-
-def _alert_fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run_id = key[0]
-    alerted, cand = False, None
-    if state.exists:
-        alerted, step, attempt, logged_at, kind = state.get
-        if step is not None:
-            cand = (int(step), int(attempt), pd.Timestamp(logged_at), kind)
-    if state.hasTimedOut:
-        if not alerted and cand is not None:
-            state.update((True, cand[0], cand[1], cand[2].to_pydatetime(), cand[3]))
-            yield pd.DataFrame(
-                {"run_id": [run_id], "step": [cand[0]], "attempt": [cand[1]],
-                 "logged_at": [cand[2]], "kind": [cand[3]]}
-            )
-        return
-    for pdf in frames:
-        if alerted:
-            continue
-        for row in pdf.itertuples(index=False):
-            c = (int(row.step), int(row.attempt), pd.Timestamp(row.logged_at), row.kind)
-            if _better(c, cand):
-                cand = c
-    if alerted or cand is None:
-        return
-    state.update((False, cand[0], cand[1], cand[2].to_pydatetime(), cand[3]))
-    state.setTimeoutTimestamp(int(cand[2].timestamp() * 1000) + 1)
-
-
-def nonfinite_alerts(steps: DataFrame, tolerance: str = LATE_TOLERANCE) -> DataFrame:
-    """One alert per run: its first non-finite row once the watermark has passed it."""
-    watermarked = steps.withWatermark("logged_at", tolerance)
-    bad = watermarked.filter(
-        _after_watermark(F.col("run_id").isNotNull() & is_nonfinite(F.col("loss")))
-    )
-    rows = bad.select("run_id", "step", "attempt", "logged_at", nonfinite_kind(F.col("loss")).alias("kind"))
-    return rows.groupBy("run_id").applyInPandasWithState(
-        _alert_fn, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+
+def nonfinite_alerts(steps: DataFrame) -> DataFrame:
+    """Per run, the non-finite row of the smallest step (then earliest, then of the highest attempt)."""
+    bad = steps.filter(F.col("run_id").isNotNull() & is_nonfinite(F.col("loss")))
+    first = F.struct("step", "logged_at", (-F.col("attempt")).alias("order"), nonfinite_kind(F.col("loss")).alias("kind"))
+    return bad.groupBy("run_id").agg(F.min(first).alias("first")).select(
+        "run_id", "first.step", (-F.col("first.order")).alias("attempt"), "first.logged_at", "first.kind"
     )
 
 
-def start_nonfinite_alerts(steps: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Append one alert per diverged run to the sink; alerted runs stay in state across restarts."""
-    return _file_sink(nonfinite_alerts(steps), sink, checkpoint, trigger=trigger)
+def start_nonfinite_alerts(steps: DataFrame, table_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep a table with one alert for each run that has logged a non-finite loss.
+
+    A run's alert appears with its first such row.  If a smaller step arrives
+    later, however late, it takes the place of the alert, so the table never
+    holds two for a run.
+    """
+    return _start_table_by_run(nonfinite_alerts(steps), table_dir, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- run progress
@@ -220,7 +182,7 @@ def run_progress(steps: DataFrame) -> DataFrame:
     )
 
 
-def _progress_batch(spark: SparkSession, table_dir: str):
+def _merge_batch(spark: SparkSession, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         current = latest_snapshot(spark, table_dir)
         if current is not None and "batch_id" in current.columns:
@@ -237,17 +199,20 @@ def _progress_batch(spark: SparkSession, table_dir: str):
 
 
 def start_run_progress(steps: DataFrame, table_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep a progress table with one row per run, updated in place after every micro-batch.
+    """Keep a progress table with one row per run, updated in place after every micro-batch."""
+    return _start_table_by_run(run_progress(steps), table_dir, checkpoint, trigger)
+
+
+def _start_table_by_run(state: DataFrame, table_dir: str, checkpoint: str, trigger) -> StreamingQuery:
+    """Keep a streaming aggregate by run as a table.
 
     The aggregate runs in update mode; each batch's changed runs replace their
     rows in the table (a new committed snapshot).  A replayed batch is
     recognized by its id and skipped.
     """
-    spark = steps.sparkSession
     writer = (
-        run_progress(steps)
-        .writeStream.outputMode("update")
-        .foreachBatch(_progress_batch(spark, table_dir))
+        state.writeStream.outputMode("update")
+        .foreachBatch(_merge_batch(state.sparkSession, table_dir))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:
@@ -255,7 +220,7 @@ def start_run_progress(steps: DataFrame, table_dir: str, checkpoint: str, trigge
     return writer.start()
 
 
-def read_progress(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The current progress table, or None before the first batch."""
+def read_table_by_run(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current table of progress or alerts, or None before the first batch."""
     snap = latest_snapshot(spark, table_dir)
     return None if snap is None else snap.drop("batch_id")

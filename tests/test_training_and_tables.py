@@ -135,6 +135,8 @@ def test_metrics_csv_export_layout(spark, sf001):
     by_run = {}
     for r in lines:
         by_run.setdefault(r["run_id"], []).append((r["line_no"], r["line"]))
+    steps = read_table(spark, sf001, "step_log").join(read_table(spark, sf001, "runs"), "run_id")
+    assert set(by_run) == {r.run_id for r in steps.select("run_id").distinct().collect()}
     for run_id, rows in by_run.items():
         rows.sort()
         assert rows[0] == (0, ",0")

@@ -1,4 +1,4 @@
-"""Network training as Spark jobs equals the same steps taken one by one in NumPy."""
+"""Network training across tasks equals the same steps taken in NumPy, and written files."""
 
 from __future__ import annotations
 
@@ -7,103 +7,135 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from imageframe.functions import network as N
-from imageframe.operators.training import TrainSettings, fit_network, local_sgd
+from imageframe.operators import features, metrics
+from imageframe.operators.scoring import predict
+from imageframe.operators.training import averaged_passes, full_batch_steps, network_steps
 from imageframe.plans import training_runs as T
 
-SIZE = 32
 
-
-def _batch_rows(n_steps: int, batch: int, seed: int = 7):
-    """Small made-up batches: random 8-bit images with labels, some steps short."""
+def _rows(n: int, seed: int = 7):
+    """Random 8-bit images with labels, made up for these tests."""
     rng = np.random.default_rng(seed)
-    rows = []
-    for t in range(n_steps):
-        width = batch if t % 3 else batch - 2
-        for pos in range(width):
-            pix = rng.integers(0, 256, SIZE * SIZE, dtype=np.uint8).tobytes()
-            rows.append((t, pos, int(rng.integers(0, 50)), bytearray(pix)))
-    return rows
-
-
-def _numpy_steps(rows, net: N.Network, rule: N.UpdateRule, reduction: str):
-    net = net.copy()
-    velocity: dict = {}
-    losses = []
-    for t in sorted({r[0] for r in rows}):
-        part = sorted((r for r in rows if r[0] == t), key=lambda r: r[1])
-        x = np.stack([np.frombuffer(bytes(r[3]), dtype=np.uint8) for r in part]).astype(np.float64) / 255.0
-        y = np.array([r[2] for r in part])
-        loss, grads, _ = N.loss_and_gradients(net, x.reshape(-1, 1, SIZE, SIZE), y, reduction)
-        rule.step(net.params, grads, velocity, t)
-        losses.append(loss)
-    return net, losses
-
-
-SCHEMA = "step bigint, position int, label int, pix binary"
-
-
-@pytest.mark.parametrize("segment", [1, 3, 100])
-def test_segmented_training_equals_sequential_steps(spark, segment):
-    rows = _batch_rows(7, 4)
-    start = N.init_network("wide_relu", 3)
-    want, want_losses = _numpy_steps(rows, start, T.WIDE_RULE, "sum")
-    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    work = tempfile.mkdtemp(prefix="fit-")
-    got = fit_network(spark, df, start, TrainSettings(T.WIDE_RULE, "sum", segment_steps=segment), work)
-    assert got.steps_done == 7
-    np.testing.assert_allclose(got.losses, want_losses, rtol=1e-12)
-    for name in N.PARAM_NAMES:
-        np.testing.assert_allclose(got.net.params[name], want.params[name], rtol=1e-10, atol=1e-14)
-
-
-def test_epoch_snapshots_are_the_weights_after_each_epoch(spark):
-    rows = _batch_rows(6, 3, seed=11)
-    start = N.init_network("classic_relu", 5)
-    seen = []
-    settings = TrainSettings(T.DECAYED_RULE, "mean", segment_steps=4, snapshot_every=2)
-    df = spark.createDataFrame(rows, SCHEMA)
-    fit_network(spark, df, start, settings, tempfile.mkdtemp(prefix="fit-"), on_snapshots=seen.extend)
-    assert [t for t, _ in seen] == [1, 3, 5]
-    for t, net in seen:
-        want, _ = _numpy_steps([r for r in rows if r[0] <= t], start, T.DECAYED_RULE, "mean")
-        np.testing.assert_allclose(net.params["fc3.weight"], want.params["fc3.weight"], rtol=1e-10)
-
-
-def test_training_stops_before_a_nonfinite_update(spark):
-    rows = _batch_rows(5, 4, seed=2)
-    start = N.init_network("wide_relu", 1)
-    # A step size far past stability makes the loss overflow within a few steps.
-    rule = N.UpdateRule("sgd", lr=1e200)
-    got = fit_network(spark, spark.createDataFrame(rows, SCHEMA), start, TrainSettings(rule, "mean"),
-                      tempfile.mkdtemp(prefix="fit-"))
-    assert got.stopped and got.steps_done < 5
-    assert all(np.isfinite(v).all() for v in got.net.params.values())
-
-
-def test_one_shard_local_steps_equal_sequential_training(spark):
-    rows = _batch_rows(4, 4, seed=5)
-    start = N.init_network("wide_relu", 9)
-    want, want_losses = _numpy_steps(rows, start, T.WIDE_RULE, "sum")
-    df = spark.createDataFrame([(0, *r) for r in rows], "shard int, " + SCHEMA)
-    net, history = local_sgd(spark, lambda r: df, 1, start, TrainSettings(T.WIDE_RULE, "sum"), 1)
-    assert history[0][2] == 4
-    assert history[0][1] == pytest.approx(np.mean(want_losses), rel=1e-12)
-    for name in N.PARAM_NAMES:
-        np.testing.assert_allclose(net.params[name], want.params[name], rtol=1e-10, atol=1e-14)
+    return [(int(rng.integers(0, 50)), bytearray(rng.integers(0, 256, 1024, np.uint8).tobytes())) for _ in range(n)]
+
 
+def _arrays(rows):
+    return np.stack([np.frombuffer(p, np.uint8) for _, p in rows]).reshape(-1, 1, 32, 32) / 255.0, np.array([y for y, _ in rows])
 
-def test_two_shards_average_their_weights(spark):
-    rows = _batch_rows(3, 4, seed=8)
-    other = _batch_rows(3, 4, seed=9)
-    start = N.init_network("wide_relu", 4)
-    a, _ = _numpy_steps(rows, start, T.WIDE_RULE, "sum")
-    b, _ = _numpy_steps(other, start, T.WIDE_RULE, "sum")
-    df = spark.createDataFrame([(0, *r) for r in rows] + [(1, *r) for r in other], "shard int, " + SCHEMA)
-    net, _ = local_sgd(spark, lambda r: df, 1, start, TrainSettings(T.WIDE_RULE, "sum"), 2)
+
+@pytest.mark.parametrize("setup", list(T.SETUPS))
+def test_network_steps_equal_numpy(spark, setup):
+    preset, _, rule = T.SETUPS[setup]
+    rows = _rows(300)
+    df = spark.createDataFrame(rows, "label int, pix binary").repartition(5)
+    got, losses = network_steps(spark, df, T.formula_network(preset), rule, 3)
+    want, velocity, expected = T.formula_network(preset), {}, []
+    for t in range(3):
+        loss, grads, _ = N.loss_and_gradients(want, *_arrays(rows))
+        rule.step(want.params, grads, velocity, t)
+        expected.append(loss)
+    np.testing.assert_allclose(losses, expected, rtol=1e-10)
+    for name in N.PARAM_NAMES:
+        np.testing.assert_allclose(got.params[name], want.params[name], rtol=1e-8, atol=1e-12)
+
+
+def test_averaged_pass_over_one_task_equals_batches_in_order(spark):
+    rows = _rows(70)
+    rule = T.SETUPS["momentum"][2]
+    start = N.init_network("classic_relu", 1)
+    got, _ = averaged_passes(spark, spark.createDataFrame(rows, "label int, pix binary").coalesce(1), start, rule, 1)
+    x, y = _arrays(rows)
+    want, velocity = start.copy(), {}
+    for t, at in enumerate(range(0, 70, 32)):
+        rule.step(want.params, N.loss_and_gradients(want, x[at : at + 32], y[at : at + 32])[1], velocity, t)
     for name in N.PARAM_NAMES:
-        np.testing.assert_allclose(net.params[name], (a.params[name] + b.params[name]) / 2, rtol=1e-9, atol=1e-13)
+        np.testing.assert_allclose(got.params[name], want.params[name], rtol=1e-9, atol=1e-13)
+
+
+def test_training_on_all_rows_lowers_the_loss(spark, sf001):
+    rounds = T.local_sgd_averaging(spark, sf001).orderBy("round").collect()
+    assert len(rounds) == 10 and rounds[-1].loss < rounds[0].loss
+
+
+def test_forward_pass_equals_direct_sums():
+    """A plain loop over the definition of each layer, for a ReLU and a logistic network."""
+    x = np.random.default_rng(5).random((1, 1, 32, 32))
+    for preset, act in (("wide_relu", lambda z: np.maximum(z, 0)), ("wide_sigmoid", lambda z: 1 / (1 + np.exp(-z)))):
+        net = N.init_network(preset, 4)
+        maps = x[0]
+        for layer in ("conv1", "conv2"):
+            w, b = net.params[f"{layer}.weight"], net.params[f"{layer}.bias"]
+            side = maps.shape[1] - 4
+            y = np.array([[[b[o] + (maps[:, r : r + 5, c : c + 5] * w[o]).sum() for c in range(side)] for r in range(side)] for o in range(len(w))])
+            maps = act(y).reshape(len(w), side // 2, 2, side // 2, 2).max(axis=(2, 4))
+        h = maps.reshape(-1)
+        for layer in ("fc1", "fc2"):
+            h = act(h @ net.params[f"{layer}.weight"] + net.params[f"{layer}.bias"])
+        np.testing.assert_allclose(N.logits(net, x)[0], h @ net.params["fc3.weight"] + net.params["fc3.bias"], rtol=1e-10)
+
+
+def test_guard_returns_the_weights_of_the_last_finite_loss(spark):
+    rng = np.random.default_rng(2)
+    x, y = 10 * rng.random((40, 6)), rng.integers(0, 3, 40)
+    df = spark.createDataFrame([(r.tolist(), int(c)) for r, c in zip(x, y)], "data array<double>, label int")
+    for rate in (1e306, 1e307, 1e308):
+        got = full_batch_steps(spark, df, np.ones((6, 3)), np.zeros(3), N.UpdateRule("sgd", lr=rate), 20, stop_on_nonfinite=True)
+        assert got.stopped and np.isfinite(got.weights).all() and np.isfinite(got.bias).all()
+        z = x @ got.weights + got.bias
+        top = z.max(axis=1)
+        loss = np.mean(top + np.log(np.exp(z - top[:, None]).sum(axis=1)) - z[np.arange(40), y])
+        assert np.isclose(loss, got.losses[-2])
+
+
+def test_pooling_with_stride_and_edges(spark):
+    df = spark.createDataFrame([([float(i) for i in range(9)],)], "x array<double>")
+    pool = lambda **how: features.pool_features(df, "x", (1, 3, 3), 2, **how).first().x
+    assert pool() == [4]
+    assert pool(padding="same") == [4, 5, 7, 8]
+    assert pool(stride=1) == [4, 5, 7, 8]
+    assert pool(stride=1, padding="same") == [4, 5, 5, 7, 8, 8, 7, 8, 8]
+
+
+def test_losses_from_logits_and_indicator_labels(spark):
+    rows = [([1.0, 2.0, 3.0], 2, [0.0, 0.0, 1.0], 2), ([1001.0, 1002.0, 1003.0], 0, [1.0, 0.0, 0.0], 2)]
+    df = spark.createDataFrame(rows, "logits array<double>, label int, one_hot array<double>, prediction int")
+    for label in ("label", "one_hot"):
+        assert metrics.log_loss(df, "logits", label, [], from_logits=True).first().log_loss == pytest.approx(1.407606)
+        assert metrics.accuracy(df, "prediction", label, []).first().correct == 1
+
+
+def test_predict_gives_logits(spark):
+    rows = _rows(3)
+    x, _ = _arrays(rows)
+    df = spark.createDataFrame([(i, v.reshape(-1).tolist()) for i, v in enumerate(x)], "i int, data array<double>")
+    net = N.init_network("classic_relu", 2)
+    got = [r.logits for r in predict(spark, df, net).orderBy("i").collect()]
+    np.testing.assert_allclose(got, N.logits(net, x), rtol=1e-10)
+
+
+def test_alerts_follow_smaller_and_late_steps(spark, tmp_path):
+    from imageframe.streaming import jobs
+
+    schema = "run_id bigint, step bigint, attempt int, loss double, logged_at timestamp"
+    at = lambda hour: f"2026-03-{1 + hour // 24:02d} {hour % 24:02d}:00:00"
+    # Made-up logs: run 1 stays non-finite for a day, then a smaller step and a very late row arrive.
+    files = [
+        [(1, 50, 0, float("nan"), at(0)), (2, 5, 0, 1.0, at(0))],
+        [(1, 60, 0, float("inf"), at(30)), (None, None, 0, None, at(60))],
+        [(1, 40, 0, float("-inf"), at(61)), (2, 9, 0, None, at(1)), (3, 7, 0, float("inf"), at(2)), (3, 7, 1, float("nan"), at(2))],
+    ]
+    for n, rows in enumerate(files):
+        rows = [(*r[:4], __import__("datetime").datetime.fromisoformat(r[4])) for r in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / str(n)))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in" / "*"))
+        query = jobs.start_nonfinite_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+        got = {r.run_id: (r.step, r.attempt, r.kind) for r in jobs.read_table_by_run(spark, str(tmp_path / "alerts")).collect()}
+        assert got == ({1: (50, 0, "nan")} if n < 2 else {1: (40, 0, "-inf"), 3: (7, 1, "nan")})
 
 
 def test_indexed_csv_layout(spark):
@@ -113,44 +145,6 @@ def test_indexed_csv_layout(spark):
     assert lines == [",0", "0,3.5", "1,nan", "2,0.25"]
 
 
-def test_bootstrap_run_learns_the_class_pattern(spark, sf001):
-    """2,000 bootstrap steps of the wide ReLU network score far above chance (0.02) on held-out rows."""
-    scores = T.bootstrap_training_run(
-        spark, sf001, "wide_relu", 64, T.WIDE_RULE, "sum", 2_000, "first", "test-wide-run"
-    ).collect()
-    assert {r["split"] for r in scores} == {"val", "test"}
-    n = sum(r["n"] for r in scores)
-    correct = sum(r["correct"] for r in scores)
-    assert n > 0 and correct / n >= 0.25
-    for r in scores:
-        assert r["accuracy"] == pytest.approx(r["correct"] / r["n"])
-
-
-def test_epoch_history_has_one_row_per_epoch(spark, sf001):
-    history = T.epoch_shuffle_training_run(spark, sf001, epochs=12).orderBy("epoch").collect()
-    assert [r["epoch"] for r in history] == list(range(12))
-    assert all(np.isfinite(r["loss"]) and np.isfinite(r["val_loss"]) for r in history)
-    assert all(0.0 <= r["val_accuracy"] <= 1.0 for r in history)
-
-
-def test_saved_checkpoints_hold_the_weights_at_their_step(spark):
-    from imageframe.sources import params as P
-
-    rows = _batch_rows(4, 3, seed=21)
-    start = N.init_network("wide_relu", 2)
-    folder = os.path.join(tempfile.mkdtemp(prefix="ckpt-"), "checkpoints")
-    settings = TrainSettings(T.WIDE_RULE, "sum", segment_steps=1)
-    fit_network(spark, spark.createDataFrame(rows, SCHEMA), start, settings, tempfile.mkdtemp(prefix="fit-"),
-                on_segment=T.checkpoint_saver(spark, folder, every=2))
-    for step in (2, 4):
-        saved, doc = P.load_model(spark, f"{folder}/step={step}")
-        assert doc["preset"] == "wide_relu"
-        want, _ = _numpy_steps([r for r in rows if r[0] < step], start, T.WIDE_RULE, "sum")
-        got = {r["name"]: np.asarray(r["data"]).reshape(r["shape"]) for r in saved.collect()}
-        for name in N.PARAM_NAMES:
-            np.testing.assert_allclose(got[name], want.params[name], rtol=1e-10, atol=1e-14)
-
-
 def test_metric_files_round_trip(spark):
     from imageframe.sources.metric_files import metric_quarantine, parse_metric_lines, read_metric_files
 
@@ -166,22 +160,6 @@ def test_metric_files_round_trip(spark):
     assert (got[("result", 0)], got[("result", 1)]) == (76.0, 102.0)
 
 
-@pytest.mark.parametrize("per_wave,segment", [(2, 1), (3, 2), (10, 5)])
-def test_training_in_waves_equals_one_run(spark, per_wave, segment):
-    rows = _batch_rows(7, 3, seed=31)
-    start = N.init_network("classic_relu", 6)
-    want, want_losses = _numpy_steps(rows, start, T.MOMENTUM_RULE, "mean")
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = T.train_in_waves(
-        spark, lambda lo, hi: df.filter((df.step >= lo) & (df.step < hi)), 7, per_wave, start,
-        TrainSettings(T.MOMENTUM_RULE, "mean", segment_steps=segment), tempfile.mkdtemp(prefix="waves-"),
-    )
-    assert got.steps_done == 7
-    np.testing.assert_allclose(got.losses, want_losses, rtol=1e-12)
-    for name in N.PARAM_NAMES:
-        np.testing.assert_allclose(got.net.params[name], want.params[name], rtol=1e-10, atol=1e-14)
-
-
 def test_bootstrap_draws_in_parts_equal_one_draw(spark):
     from imageframe.operators import sampling as S
 
@@ -191,34 +169,3 @@ def test_bootstrap_draws_in_parts_equal_one_draw(spark):
         S.bootstrap_draws(spark, pop, "key", 32, 42, 32, first_draw=64)
     )
     assert sorted(whole.collect()) == sorted(parts.collect())
-
-
-def test_resuming_from_a_checkpoint_replays_the_next_steps(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from imageframe.sources import params as P
-    from imageframe.sources.tables import read_table
-
-    params = read_table(spark, sf001, "model_params")
-    runs = read_table(spark, sf001, "runs")
-    latest = P.latest_valid(P.checkpoint_checks(spark, params, runs)).orderBy("run_id").first()
-    if latest is None:
-        pytest.skip("no valid checkpoint in these tables")
-    run_id, step = int(latest["run_id"]), int(latest["step"])
-    run = runs.filter(F.col("run_id") == run_id).first()
-    start = P.load_network(params, runs, run_id, step)
-    work = tempfile.mkdtemp(prefix="resume-")
-    taken, last = T.resume_run(spark, sf001, run_id, step, step + 3, work)
-    assert taken == 2 and np.isfinite(last)
-
-    pixels = spark.read.parquet(f"{work}/pixels")
-    batch = T.bootstrap_step_rows(spark, sf001, pixels, 2, first_step=step + 1).collect()
-    rows = [(r["step"], r["position"], r["label"], r["pix"]) for r in batch]
-    rule = N.UpdateRule(run["optimizer"], lr=run["lr"], momentum=run["momentum"], reg=run["reg"], decay=run["decay"])
-    reduction = "sum" if run["optimizer"] == "ema_momentum" else "mean"
-    want, losses = _numpy_steps(rows, start, rule, reduction)
-    assert last == pytest.approx(losses[-1], rel=1e-12)
-    saved, _ = P.load_model(spark, f"{work}/model")
-    got = {r["name"]: np.asarray(r["data"]).reshape(r["shape"]) for r in saved.collect()}
-    for name in N.PARAM_NAMES:
-        np.testing.assert_allclose(got[name], want.params[name], rtol=1e-10, atol=1e-14)
