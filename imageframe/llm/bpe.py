@@ -55,7 +55,7 @@ class BytePairEncoder:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.pieces = RecentValues(lambda new: map(self.merge, new), size=200_000)
+        self.pieces = RecentValues(lambda new: map(self.merge, new), size=100_000)
         self.words = RecentValues(lambda new: map(self.word_ids, new))
 
     def merge(self, piece: str) -> bytes:

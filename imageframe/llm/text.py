@@ -40,7 +40,7 @@ class RecentValues:
     older half is dropped.  Strings over ``longest`` characters are never kept.
     """
 
-    def __init__(self, of_all: Callable[[list[str]], Iterable], size: int = 400_000, longest: int = 64):
+    def __init__(self, of_all: Callable[[list[str]], Iterable], size: int = 200_000, longest: int = 64):
         self.of_all, self.size, self.longest = of_all, size, longest
         self.newer, self.older = {}, {}
 
