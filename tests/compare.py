@@ -1,9 +1,30 @@
-"""Row comparison of a Spark result with a DuckDB result (order-free, doubles to 6 places)."""
+"""The test tables, and comparing a Spark result with a DuckDB result (order-free, doubles to 6 places)."""
 
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
+
+import duckdb
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with every table of ``folder`` registered as a view of its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
 
 
 def _norm(v):

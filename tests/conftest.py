@@ -6,12 +6,11 @@ The test tables live under the folder named by ``TEST_DATA_DIR`` (holding
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
+from compare import data_root
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 _paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
@@ -19,13 +18,6 @@ if REPO not in _paths:
     os.environ["PYTHONPATH"] = os.pathsep.join([REPO, *_paths])
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -54,13 +46,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every table of ``folder`` registered as a view of its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

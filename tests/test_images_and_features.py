@@ -160,7 +160,7 @@ def _embedding_images(spark, folder):
     ],
 )
 def test_minimum_slice_on_embedding_images(spark, scale, expected):
-    from conftest import data_root
+    from compare import data_root
 
     images = _embedding_images(spark, os.path.join(data_root(), scale))
     x = images.select(
