@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEP_COLUMNS = ["run_id", "step", "attempt", "loss", "logged_at"]
+#: Into how many parts the steps of each run are split for a join.
+SALTS = 64
 
 
 def is_nonfinite(loss: Column) -> Column:
@@ -142,10 +144,12 @@ def first_nonfinite(compacted: DataFrame) -> DataFrame:
         )
     )
     finite = compacted.filter(is_finite(F.col("loss"))).select(
-        "run_id", F.col("step").alias("f_step")
+        "run_id", F.col("step").alias("f_step"), F.pmod("step", F.lit(SALTS)).cast("int").alias("salt")
     )
+    # A run may hold much of the log, so its steps meet its one row in several tasks.
+    salted = firsts.select("run_id", "step", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     before = (
-        finite.join(firsts.select("run_id", "step"), "run_id")
+        finite.join(salted, ["run_id", "salt"])
         .filter(F.col("f_step") < F.col("step"))
         .groupBy("run_id")
         .agg(F.max("f_step").alias("last_finite_step"))
