@@ -11,12 +11,15 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 from imageframe.llm.text import RecentValues, space_separated
 
+SLICE_CHARS = 1_000_000
+
 
 class WordTokenizer:
     """``encode`` gives a text's ids as little-endian unsigned 32-bit integers."""
@@ -28,39 +31,63 @@ class WordTokenizer:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        spec = json.loads(definition)
-        end = spec["model"]["end_of_word_suffix"]
-        vocab = self.library.get_vocab(with_added_tokens=True)
+        spec, vocab = json.loads(definition), self.library.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends_word[[i for s, i in vocab.items() if s.endswith(end)]] = True
+        self.ends_word[[i for s, i in vocab.items() if s.endswith(spec["model"]["end_of_word_suffix"])]] = True
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
-        self.words = RecentValues(self.encode_all)
-
-    def encode_all(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word: runs of letters in one call to the library, others one by one."""
-        plain, found = [w for w in words if w.isalpha()], {}
-        for at in range(0, len(plain), 200):
-            part = plain[at : at + 200]
-            ids = np.array(self.library.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+        self.known = RecentValues(self.encode_words, size=400_000)
+
+    def encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of runs of letters, many to a text; a few words may be left out."""
+        parts, found = [words[at : at + 100] for at in range(0, len(words), 100)], {}
+        texts = self.library.encode_batch_fast([" ".join(part) for part in parts], add_special_tokens=False)
+        for part, text in zip(parts, texts):
+            ids = np.array(text.ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(part):  # else some letter became several marks in lower case
                 data, start = ids.tobytes(), 0
                 for word, end in zip(part, (ends * 4).tolist()):
                     found[word], start = data[start:end], end
-        rest = [w for w in words if w not in found]
-        for word, got in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
-            found[word] = np.array(got.ids, "<u4").tobytes()
-        return map(found.__getitem__, words)
+        return found
 
-    def encode(self, text: str | None) -> bytes:
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; punctuation after letters makes tokens of its own."""
+        cut = [(word, len(word.rstrip(string.punctuation))) for word in words]
+        letters = self.encode_letters(list({word[:n] for word, n in cut if word[:n].isalpha()}))
+        others = list({word[n:] if word[:n] in letters else word for word, n in cut})
+        got = self.library.encode_batch_fast(others, add_special_tokens=False)
+        rest = {word: np.array(found.ids, "<u4").tobytes() for word, found in zip(others, got)}
+        return [letters[word[:n]] + rest[word[n:]] if word[:n] in letters else rest[word] for word, n in cut]
+
+    def words(self, text: str | None) -> list[str]:
         if not text:
-            return b""
+            return []
         if not self.special.search(text):
-            return b"".join(self.words.look_up(space_separated(text)))
+            return space_separated(text)
         # A special token may stand inside a word, which the library cuts there.
-        parts = (p for p in self.special.split(text) if p)
-        return b"".join(b"".join(self.words.look_up(space_separated(part))) for part in parts)
+        return [word for part in self.special.split(text) for word in space_separated(part)]
+
+    def encode_texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order; words are looked up for many texts at once."""
+
+        def encoded(part: list[list[str]]) -> Iterator[bytes]:
+            ids, at = self.known.look_up([word for words in part for word in words]), 0
+            for words in part:
+                yield b"".join(ids[at : at + len(words)])
+                at += len(words)
+
+        part, size = [], 0
+        for text in texts:
+            part.append(self.words(text))
+            size += len(text or "")
+            if size >= SLICE_CHARS:
+                yield from encoded(part)
+                part, size = [], 0
+        yield from encoded(part)
+
+    def encode(self, text: str | None) -> bytes:
+        return next(self.encode_texts([text, None]))
 
 
 @functools.lru_cache(maxsize=1)

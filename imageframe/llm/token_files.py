@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     """
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_tokenizer(definition).encode, end_id.to_bytes(4, "little")
+        encode, end = word_tokenizer(definition).encode_texts, end_id.to_bytes(4, "little")
         first = next((b for b in batches if len(b)), None)
         if first is None:
             return
@@ -109,8 +109,8 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         def documents():
             batch = first
             while batch is not None:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    yield doc_id.as_py(), encode(text.as_py()) + end
+                for doc_id, ids in zip(batch["doc_id"], encode(text.as_py() for text in batch["text"])):
+                    yield doc_id.as_py(), ids + end
                 batch = next(batches, None)
 
         store, name = fs.FileSystem.from_uri(path)
@@ -155,5 +155,6 @@ def read_token_files(spark: SparkSession, index: DataFrame) -> DataFrame:
                             ["doc_id", "start", "token_ids"],
                         )
 
-    tasks = index.select("path", "start").repartition("path")
+    # A task for each file: a count given outright keeps Spark from merging tasks for their few rows.
+    tasks = index.select("path", "start").repartition(max(1, index.count()))
     return tasks.mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")
