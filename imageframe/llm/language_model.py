@@ -129,7 +129,9 @@ def indexed(model: Model, texts: list[list[bytes]]):
     at = np.fromiter(map(place.__getitem__, flat), np.int32, len(flat))
     starts = np.cumsum([0, *map(len, texts[:-1])])
     codes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))[at]
-    classes = np.fromiter(map(model.word_class, words), np.int32, len(words))
+    endings = [word[-2:] for word in words]
+    class_of = {ending: model.word_class(ending) for ending in set(endings)}
+    classes = np.fromiter(map(class_of.__getitem__, endings), np.int32, len(words))
     return words, at, classes, model.features(codes, starts), starts
 
 
@@ -165,18 +167,18 @@ def fit_counts(counts: DataFrame, classes: int, buckets: int) -> Model:
 def descend(model: Model, features: np.ndarray, classes: np.ndarray, rate: float, batch: int = 16_384) -> None:
     """Gradient steps on the class weights, in place, over consecutive batches of tokens."""
     size, width = model.weights.shape
+    buckets = size // 3
     for at in range(0, len(classes), batch):
         part, true = features[at : at + batch], classes[at : at + batch]
         slope = model.class_probabilities(part)
         slope[np.arange(len(true)), true] -= 1
-        for column in range(part.shape[1]):
-            order = np.argsort(part[:, column].astype(np.uint16), kind="stable")
-            keys = part[order, column]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            sums = np.add.reduceat(slope[order], first, axis=0)
-            # A bucket met n times moves by its mean slope times the root of n.
-            counts = np.diff(np.append(first, len(keys)))[:, None]
-            model.weights[keys[first]] -= rate * sums / np.sqrt(counts)
+        # A bucket met n times moves by its mean slope times the root of n.
+        step = rate / np.sqrt(np.maximum(np.bincount(part.ravel(), minlength=size), 1))
+        keys, sums = part.T - np.arange(0, size, buckets)[:, None], np.empty((width, 3, buckets))
+        for row, slopes in zip(sums, slope.T.astype(np.float64)):
+            for feature in range(3):
+                row[feature] = np.bincount(keys[feature], slopes, buckets)
+        model.weights -= (sums.reshape(width, size) * step).T
 
 
 def train_round(texts: DataFrame, model: Model, rate: float) -> None:
