@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from imageframe.llm.text import RecentValues, space_separated
+from imageframe.llm.text import RecentValues, small_batches, space_separated
 
 #: Contractions, letter runs, single numerals and runs of other characters.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
@@ -126,7 +126,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = pa.array((encode(text.as_py()) for text in batch["text"]), pa.binary())
             yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "token_ids"])
 
@@ -139,7 +139,7 @@ def decode_documents(tokens: DataFrame, definition: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(definition).decode
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = (decode(ids.as_py()) if ids.is_valid else None for ids in batch["token_ids"])
             yield pa.record_batch(
                 [batch["doc_id"], batch["token_ids"], pa.array(texts, pa.string())],
