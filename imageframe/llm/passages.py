@@ -28,6 +28,9 @@ BEFORE, AFTER = 8, 16
 GAP_COST = 0.1
 #: Chains shorter than this are taken for chance, those this near each other for one passage.
 LEAST, NEAR = 12, 8
+#: A seed is common if it has more than one in ``COMMON`` of the rows of shared seeds, so fewer than
+#: ``COMMON`` seeds are.  The rows of a common seed are dealt over ``SALTS`` groups.
+COMMON, SALTS = 1_000, 64
 SEED = "seed bigint, doc_id bigint, word int, before bigint, after bigint, later bigint"
 
 
@@ -195,6 +198,15 @@ def passages(matches: dict[int, list[tuple]], words: int, similarity: float) ->
             end = max(end, span[1])
 
 
+def join_by_seed(rows: DataFrame, values: DataFrame, common: DataFrame) -> DataFrame:
+    """``rows`` with the row that ``values`` has for their seed; rows of ``common`` seeds are spread by document."""
+    common = F.broadcast(common.select("seed", F.lit(SALTS).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+    rows = rows.join(common, "seed", "left").withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts).cast("int"))
+    values = values.join(common, "seed", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.drop("salts").join(values.drop("salts"), ["seed", "salt"]).drop("salt")
+
+
 def shared_passages(docs: DataFrame, words: int = 40, similarity: float = 0.8) -> DataFrame:
     """Passages of about ``words`` words or more that an earlier document holds too.
 
@@ -208,17 +220,21 @@ def shared_passages(docs: DataFrame, words: int = 40, similarity: float = 0.8) -
     """
     spark = docs.sparkSession
     found = text_seeds(docs)
-    sources = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    sources = sources.filter("source_id < last").select("seed", "source_id")
-    shared = found.join(sources, "seed")
     folder = fresh_dir(spark, "shared-seeds")
-    shared.write.parquet(folder)
-    shared = spark.read.schema(shared.schema).parquet(folder)
+    sources = found.groupBy("seed").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("uses")
+    )
+    sources.filter("source_id < last").drop("last").write.parquet(f"{folder}/sources")
+    sources = spark.read.schema("seed bigint, source_id bigint, uses bigint").parquet(f"{folder}/sources")
+    total = sources.agg(F.sum("uses")).first()[0] or 0
+    common = sources.filter(F.col("uses") * COMMON > total)
+    shared = join_by_seed(found, sources.drop("uses"), common)
+    shared.write.parquet(f"{folder}/rows")
+    shared = spark.read.schema(shared.schema).parquet(f"{folder}/rows")
     own = F.struct("word", "before", "after", "later")
     there = shared.filter("doc_id = source_id").groupBy("seed").agg(F.min(own).alias("there"))
     matches = (
-        shared.filter("doc_id > source_id")
-        .join(there, "seed")
+        join_by_seed(shared.filter("doc_id > source_id"), there, common)
         .select("doc_id", "source_id", "word", "before", "after", "later",
                 *(F.col(f"there.{c}").alias(f"source_{c}") for c in ("word", "before", "after", "later")))
         .repartition("doc_id")
