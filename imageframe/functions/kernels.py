@@ -7,6 +7,8 @@ of the same batch.  The operators in ``imageframe.operators`` call them from
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 
@@ -95,6 +97,20 @@ def center_crop(img: np.ndarray, size: int) -> np.ndarray:
     return img[r0:r1, c0:c1]
 
 
+def pool_image(img: np.ndarray, size: int, stride: int) -> np.ndarray:
+    """Maxima of the ``size`` x ``size`` tiles at every ``stride`` pixels of an 8-bit image.
+
+    Tiles cut off at the bottom or right edge count too; ``stride`` is at most ``size``.
+    """
+    rows, cols = (-(-n // stride) for n in img.shape)
+    # Zeros, the lowest pixel value, fill the tiles that reach past the edge.
+    padded = np.zeros(((rows - 1) * stride + size, (cols - 1) * stride + size), img.dtype)
+    padded[: img.shape[0], : img.shape[1]] = img
+    down, right = (rows - 1) * stride + 1, (cols - 1) * stride + 1
+    shifted = (padded[i : i + down : stride, j : j + right : stride] for i in range(size) for j in range(size))
+    return functools.reduce(np.maximum, shifted)
+
+
 def cubic_weight(t: np.ndarray, a: float = CUBIC_A) -> np.ndarray:
     """Keys cubic convolution kernel evaluated at distances ``t``."""
     t = np.abs(t)

@@ -9,7 +9,7 @@ doubles after the join, which keeps the shuffle eight times smaller.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,13 @@ SLICE_ROWS = 256
 GRAY_SCHEMA = "file_id bigint, height int, width int, pixels array<int>"
 RESIZED_SCHEMA = "file_id bigint, pixels array<int>"
 LAYOUT_SCHEMA = "file_id bigint, shape array<int>, data array<int>"
-PREPARED_SCHEMA = "file_id bigint, pix binary"
+POOLED_SCHEMA = "file_id bigint, stride int, height int, width int, pixels array<int>"
+#: Columns that hold an image while it is decoded.
+IMAGE_COLUMNS = ["h", "w", "c", "data"]
 
 
-def decodable_images(files: DataFrame) -> DataFrame:
-    """Decodable rows of an image listing, flattened to ``file_id, h, w, c, data``."""
+def decodable_images(files: DataFrame, *more: str) -> DataFrame:
+    """Decodable rows of an image listing, flattened to ``file_id, h, w, c, data`` and the columns in ``more``."""
     img = F.col("image")
     return files.filter(is_decodable(img)).select(
         "file_id",
@@ -37,6 +39,7 @@ def decodable_images(files: DataFrame) -> DataFrame:
         img.width.alias("w"),
         img.nChannels.alias("c"),
         img.data.alias("data"),
+        *more,
     )
 
 
@@ -89,6 +92,28 @@ def center_crop_images(files: DataFrame, size: int = 64) -> DataFrame:
     return decodable_images(files).mapInArrow(lambda it: _gray_batches(it, size), GRAY_SCHEMA)
 
 
+def pool_images(files: DataFrame, size: int, strides: Sequence[int]) -> DataFrame:
+    """Every gray image pooled by maxima at its own size, once for each stride; partial edge tiles count."""
+
+    def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            images = [(fid, img.astype(np.uint8)) for fid, img in _images(batch)]
+            for stride in strides:
+                tiles = [K.pool_image(img, size, stride) for _, img in images]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([fid for fid, _ in images], pa.int64()),
+                        pa.array([stride] * len(tiles), pa.int32()),
+                        pa.array([t.shape[0] for t in tiles], pa.int32()),
+                        pa.array([t.shape[1] for t in tiles], pa.int32()),
+                        K.list_array([t.reshape(-1) for t in tiles], pa.int32()),
+                    ],
+                    names=["file_id", "stride", "height", "width", "pixels"],
+                )
+
+    return decodable_images(files).mapInArrow(pooled, POOLED_SCHEMA)
+
+
 def _resize_batches(batches, crop: int | None, height: int, width: int, as_bytes: bool):
     for batch in _sliced(batches):
         ids, rows = [], []
@@ -99,7 +124,8 @@ def _resize_batches(batches, crop: int | None, height: int, width: int, as_bytes
             rows.append(K.resize_cubic(img, height, width).reshape(-1))
         if as_bytes:
             col = pa.array([r.astype(np.uint8).tobytes() for r in rows], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), col], ["file_id", "pix"])
+            kept = [name for name in batch.schema.names if name not in IMAGE_COLUMNS]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), col], [*kept, "pix"])
         else:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), K.list_array(rows, pa.int32())],
@@ -114,11 +140,11 @@ def bicubic_resize_images(files: DataFrame, height: int = 32, width: int = 32) -
     )
 
 
-def prepared_pixels(files: DataFrame, crop: int, size: int = 32) -> DataFrame:
-    """Gray, center-cropped and resized 8-bit images as ``file_id, pix`` (size*size bytes)."""
-    return decodable_images(files).mapInArrow(
-        lambda it: _resize_batches(it, crop, size, size, True), PREPARED_SCHEMA
-    )
+def prepared_pixels(files: DataFrame, crop: int, size: int = 32, more: Sequence[str] = ()) -> DataFrame:
+    """Gray, center-cropped and resized 8-bit images as ``file_id``, the columns in ``more`` and ``pix`` (size*size bytes)."""
+    images = decodable_images(files, *more)
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in images.drop(*IMAGE_COLUMNS).schema]
+    return images.mapInArrow(lambda it: _resize_batches(it, crop, size, size, True), ", ".join([*kept, "pix binary"]))
 
 
 def _layout_batches(batches):

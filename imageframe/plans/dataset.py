@@ -40,6 +40,11 @@ def bicubic_resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.bicubic_resize_images(read_table(spark, data_dir, "image_files"))
 
 
+def gray_image_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gray image pooled at its own size by 2x2 maxima with strides 1 and 2."""
+    return prepare.pool_images(read_table(spark, data_dir, "image_files"), 2, (1, 2))
+
+
 def channel_layout_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour images reordered from interleaved HWC bytes to planar CHW values."""
     return prepare.channel_layout_convert(read_table(spark, data_dir, "image_files"))

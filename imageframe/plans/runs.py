@@ -10,10 +10,12 @@ from imageframe.operators.reports import (
     accuracy_wide,
     aligned_loss_curves,
     best_run,
+    loss_leaders,
     results_to_accuracy,
+    without_last_points,
 )
 from imageframe.session import fresh_dir
-from imageframe.sources.metric_files import curve_lines, metric_quarantine, parse_metric_lines
+from imageframe.sources.metric_files import curve_lines, latest_points, metric_quarantine, parse_metric_lines
 from imageframe.sources.snapshots import commit_snapshot, latest_snapshot
 from imageframe.sources.tables import read_table, write_table
 
@@ -151,6 +153,24 @@ FROM curves WHERE NOT (log_mode = 'first' AND point = last_point)
 GROUP BY preset, optimizer, point"""
 
 
+# DuckDB text that leaves one line for each point of a metric file.
+LATEST_POINTS_CTE = f"""{METRIC_PARSE_CTE},
+latest AS (
+  SELECT p.run_id, p.file, p.point, arg_max(p.value, (l.line_no, l.line_id)) AS value
+  FROM metric_parsed p JOIN metric_lines l USING (line_id) GROUP BY p.run_id, p.file, p.point
+)"""
+
+LOSS_LEADER_BY_POINT_SQL = f"""WITH {LATEST_POINTS_CTE},
+curves AS (
+  SELECT r.log_every, l.run_id, l.point, l.value AS loss,
+         row_number() OVER (PARTITION BY l.run_id ORDER BY l.point DESC) AS place,
+         (r.log_mode = 'first')::INT + (r.ended_at IS NULL)::INT AS dropped
+  FROM latest l JOIN runs r USING (run_id) WHERE l.file = 'loss'
+)
+SELECT log_every, point, count(*)::BIGINT AS n_runs, arg_min(run_id, (loss, run_id)) AS run_id, min(loss) AS loss
+FROM curves WHERE place > dropped AND isfinite(loss) GROUP BY log_every, point"""
+
+
 def load_compacted(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.compact_steps(read_table(spark, data_dir, "step_log"))
 
@@ -249,6 +269,21 @@ def loss_curve_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_loss_curves(metrics, read_table(spark, data_dir, "runs"))
 
 
+def loss_leader_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run leads at each point of the saved loss curves; writes the shortened curves.
+
+    A curve logged in ``first`` mode loses its last point, and so does that of
+    a run that has not ended, since its last line may be cut short.
+    """
+    runs = read_table(spark, data_dir, "runs").select("run_id", "log_every", "log_mode", "ended_at")
+    points = latest_points(read_table(spark, data_dir, "metric_lines")).filter(F.col("file") == "loss")
+    curves = points.join(runs, "run_id").withColumnRenamed("value", "loss")
+    dropped = (F.col("log_mode") == "first").cast("int") + F.col("ended_at").isNull().cast("int")
+    curves = without_last_points(curves, dropped, 2).select("run_id", "log_every", "point", "loss")
+    path = write_table(curves, fresh_dir(spark, "shortened-curves"))
+    return loss_leaders(spark.read.schema(curves.schema).parquet(path))
+
+
 def compare_runs(spark: SparkSession, lines: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
     """End-to-end comparison: parse metric files once, write every report, return accuracies."""
     write_table(metric_quarantine(lines), f"{out_dir}/metric_quarantine")

@@ -5,8 +5,9 @@ folder, Kafka, a table) and starts a query writing to a sink folder with its
 own checkpoint folder, and returns the running query (or queries).  Restarting
 with the same checkpoint resumes where the stopped query left off.
 
-* Manifest and image catalog ingest are stateless projections into Parquet
-  file sinks, which are exactly-once: a restart never writes a file twice.
+* Manifest ingest, the image catalog and image scoring are stateless
+  projections into Parquet file sinks, which are exactly-once: a restart never
+  writes a file twice.
 * Step de-duplication checks each micro-batch against the rows already in the
   sink (partition-pruned to the batch's days), so copies are dropped however
   late they arrive and a replayed batch adds nothing twice.
@@ -26,8 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from imageframe.functions.network import Network
+from imageframe.operators.prepare import prepared_pixels, scale_pixels
 from imageframe.operators.runlog import STEP_COLUMNS, is_finite, is_nonfinite, nonfinite_kind
-from imageframe.sources.images import image_catalog
+from imageframe.operators.scoring import predict
+from imageframe.sources.images import image_catalog, relative_path
 from imageframe.sources.manifest import clean_manifest, quarantined_lines
 from imageframe.sources.snapshots import commit_snapshot, latest_snapshot
 
@@ -72,6 +76,17 @@ def start_image_catalog(files: DataFrame, sink: str, checkpoint: str, trigger=No
     return _file_sink(image_catalog(files), sink, checkpoint, trigger=trigger)
 
 
+def start_image_scoring(
+    files: DataFrame, net: Network, crop: int, sink: str, checkpoint: str, trigger=None
+) -> StreamingQuery:
+    """Classify streamed image rows: ``file_id, path, prediction, confidence`` of each decodable file."""
+    named = files.withColumn("path", relative_path(F.col("image.origin")))
+    samples = scale_pixels(prepared_pixels(named, crop, more=["path"]))
+    confidence = F.get("probability", "prediction").alias("confidence")
+    scored = predict(files.sparkSession, samples, net).select("file_id", "path", "prediction", confidence)
+    return _file_sink(scored, sink, checkpoint, trigger=trigger)
+
+
 # ---------------------------------------------------------------- step de-dup
 
 

@@ -11,10 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from imageframe.functions import kernels as K
 from imageframe.functions import tensor as T
 from imageframe.operators import features as feat
 from imageframe.operators import metrics as M
-from imageframe.plans import dataset, features, ingest
+from imageframe.plans import dataset, features, ingest, scoring
+from imageframe.session import fresh_dir
+from imageframe.sources.images import is_decodable
+from imageframe.streaming import jobs
 
 ROOT_URI = "file:///mnt/imgset/"
 
@@ -229,3 +233,47 @@ def test_confusion_counts_agree_with_per_class_accuracy(spark, sf001):
     for key in totals:
         shares = sum(c["share"] for c in cells if (c["split"], c["label"]) == key)
         assert abs(shares - 1.0) < 1e-9
+
+
+def test_pooling_keeps_partial_tiles():
+    img = np.arange(9, dtype=np.uint8).reshape(3, 3)
+    assert K.pool_image(img, 2, 2).tolist() == [[4, 5], [7, 8]]
+    assert K.pool_image(img, 2, 1).tolist() == [[4, 5, 5], [7, 8, 8], [7, 8, 8]]
+    assert K.pool_image(img[:1, :1], 2, 2).tolist() == [[0]]
+
+
+def test_gray_image_pooling_takes_tile_maxima(spark, sf001, files):
+    got = {(r.file_id, r.stride): r for r in dataset.gray_image_pooling(spark, sf001).collect()}
+    gray = {f["file_id"]: _gray_direct(f) for f in files}
+    gray = {i: img for i, img in gray.items() if img is not None}
+    assert set(got) == {(i, stride) for i in gray for stride in (1, 2)}
+    for i in sorted(gray)[:20]:
+        for stride in (1, 2):
+            h, w = gray[i].shape
+            want = [[gray[i][r : r + 2, c : c + 2].max() for c in range(0, w, stride)] for r in range(0, h, stride)]
+            row = got[i, stride]
+            assert (row.height, row.width) == (len(want), len(want[0]))
+            assert row.pixels == [int(x) for line in want for x in line]
+
+
+def test_streamed_images_get_the_scores_of_batch_scoring(spark, sf001):
+    _, _, net, crop = scoring.reference_model(spark, sf001)
+    out = fresh_dir(spark, "streamed-scores")
+    images = spark.read.parquet(os.path.join(sf001, "image_files.parquet")).limit(60)
+    images.repartition(3).write.parquet(f"{out}/images")
+    for _ in range(2):  # the second run starts from the checkpoint and adds nothing
+        stream = spark.readStream.schema(images.schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/images")
+        query = jobs.start_image_scoring(stream, net, crop, f"{out}/scores", f"{out}/state", {"availableNow": True})
+        query.awaitTermination()
+    got = {r.path: (r.prediction, r.confidence) for r in spark.read.parquet(f"{out}/scores").collect()}
+    assert spark.read.parquet(f"{out}/scores").count() == images_decodable(spark, f"{out}/images")
+    links = ingest.manifest_image_link(spark, sf001).select("line_id", "path")
+    scored = scoring.scored_samples(spark, sf001).join(links, "line_id").collect()
+    same = [r for r in scored if r.path in got]
+    assert same
+    for r in same:
+        assert got[r.path][0] == r.prediction and math.isclose(got[r.path][1], max(r.probability), rel_tol=1e-9)
+
+
+def images_decodable(spark, path: str) -> int:
+    return spark.read.parquet(path).filter(is_decodable(F.col("image"))).count()
