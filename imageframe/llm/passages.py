@@ -71,7 +71,7 @@ def text_seeds(docs: DataFrame) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [part.split(" ")[0] for part in SEED.split(", ")]
         for batch in batches:
-            known, rows = {}, []
+            rows = []
 
             def flushed():
                 ids, hashes, places, around = zip(*rows)
@@ -82,13 +82,11 @@ def text_seeds(docs: DataFrame) -> DataFrame:
 
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = lower_words(text.as_py())
-                for word in set(words).difference(known):
-                    known[word] = xxhash.xxh64_intdigest(word)
-                codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+                codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
                 rows.append((doc_id.as_py(), *seeds(codes)))
-                if len(known) > 200_000 or len(rows) >= 2_000:
+                if len(rows) >= 2_000:
                     yield flushed()
-                    known, rows = {}, []
+                    rows = []
             if rows:
                 yield flushed()
 
