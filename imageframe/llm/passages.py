@@ -148,28 +148,44 @@ def equal_words(a, b) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y or not x), min(len(a), len(b)))
 
 
-def align(chain: list[tuple]) -> tuple[int, int, int, int, int]:
-    """First and last word (exclusive) in both texts, and the number of equal words, of a chain.
+def align(chain: list[tuple], similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """First and last word (exclusive) in both texts, and the number of equal words, of a chain's parts.
 
-    A match is its two places and the bytes around it in both texts.
+    A match is its two places and the bytes around it in both texts.  Where
+    less than ``similarity`` of the words are equal, as with passages around
+    a text of their own, the chain is cut at the most unequal words between
+    two matches, and so is each part in turn.
     """
     x, y, own, other = chain[0]
-    lead = equal_words(own[BEFORE - 1 :: -1], other[BEFORE - 1 :: -1])
-    start_x, start_y, same = x - lead, y - lead, lead + SHINGLE
+    same, unequal = [0], []  # equal words up to each match, and unequal ones before the next
     for nx, ny, next_own, next_other in chain[1:]:
         dx, dy = nx - x - SHINGLE, ny - y - SHINGLE
         if min(dx, dy) <= 0:
-            same += SHINGLE + min(dx, dy)
+            equal = min(dx, dy)
         else:
             # Up to 24 of the words between are known: those after one seed and before the next.
             near_x, near_y = own[BEFORE : BEFORE + dx], other[BEFORE : BEFORE + dy]
             if max(dx, dy) > AFTER:
                 near_x += next_own[max(0, BEFORE - dx + AFTER) : BEFORE]
                 near_y += next_other[max(0, BEFORE - dy + AFTER) : BEFORE]
-            same += SHINGLE + common_words(near_x, near_y)
+            equal = common_words(near_x, near_y)
+        same.append(same[-1] + SHINGLE + equal)
+        unequal.append(max(dx, dy) - equal)
         x, y, own, other = nx, ny, next_own, next_other
-    tail = equal_words(own[BEFORE:], other[BEFORE:])
-    return start_x, x + SHINGLE + tail, start_y, y + SHINGLE + tail, same + tail
+    unequal = np.array(unequal)
+    parts = [(0, len(chain) - 1)]
+    while parts:
+        first, last = parts.pop()
+        (x, y, own, other), (end_x, end_y, end_own, end_other) = chain[first], chain[last]
+        lead = equal_words(own[BEFORE - 1 :: -1], other[BEFORE - 1 :: -1])
+        tail = equal_words(end_own[BEFORE:], end_other[BEFORE:])
+        a, b, c, d = x - lead, end_x + SHINGLE + tail, y - lead, end_y + SHINGLE + tail
+        equal = lead + same[last] - same[first] + SHINGLE + tail
+        if equal >= similarity * max(b - a, d - c):
+            yield a, b, c, d, equal
+        elif first < last:
+            cut = first + int(unequal[first:last].argmax())
+            parts += [(first, cut), (cut + 1, last)]
 
 
 def passages(matches: dict[int, list[tuple]], words: int, similarity: float) -> Iterator[tuple]:
@@ -182,9 +198,9 @@ def passages(matches: dict[int, list[tuple]], words: int, similarity: float) ->
     spans = []
     for source, found in matches.items():
         for chain in chains([m[0] for m in found], [m[1] for m in found]):
-            a, b, c, d, same = align([found[i] for i in chain])
-            if b - a >= LEAST and same >= similarity * max(b - a, d - c):
-                spans.append((a, b, source, c, d, same))
+            for a, b, c, d, same in align([found[i] for i in chain], similarity):
+                if b - a >= LEAST:
+                    spans.append((a, b, source, c, d, same))
     group, end = [], 0
     for span in [*sorted(spans), None]:
         if group and (span is None or span[0] > end + NEAR):

@@ -88,6 +88,20 @@ def test_shared_passages_are_found_and_nothing_else(spark, docs, no_docs):
     assert passages.shared_passages(docs).filter("doc_id = 47").first().source_id == 3
 
 
+def test_passages_around_own_words_are_all_found(spark):
+    header, footer = prose(3000, 50), prose(3001, 50)
+    rows = []
+    for i, between in enumerate((30, 60, 150)):
+        rows += [(10 * i + j, f"{header} {i} {prose(3100 + 10 * i + j, between)} {i} {footer}") for j in range(2)]
+    for first in (0, 10, 20):
+        pair = [(i, text) for i, text in rows if first <= i < first + 2]
+        own = len(pair[1][1].split()) - 50
+        got = passages.shared_passages(spark.createDataFrame(pair, "doc_id bigint, text string")).collect()
+        starts = sorted((r.start, r.start + r.n_words) for r in got)
+        assert len(got) == 2 and all(r.n_equal >= 0.8 * r.n_words for r in got)
+        assert starts[0][0] <= 8 and 42 <= starts[0][1] <= 52 and own - 2 <= starts[1][0] <= own + 8
+
+
 def test_chains_are_the_best_ones():
     import random
 
