@@ -3,7 +3,9 @@
 Every text is reduced to seeds: the least hash among each run of ``WINDOW``
 five-word shingles, so that any 20 equal words share one.  Each seed that
 several documents hold is matched with the first of them by id, its source,
-instead of in pairs.  The matches of a document with a source are chained in
+instead of in pairs.  As the first to hold a common phrase may hold nothing
+else of a passage, two seeds that span at least ``LEAST`` words make a further
+seed with a source of its own.  The matches of a document with a source are chained in
 the order of both texts, with costs for gaps, by means of a Fenwick tree.
 Chains are then aligned word by word: a seed carries a byte for each of the
 words around it, so texts need not be read again.
@@ -44,7 +46,10 @@ def over_runs(best, values: np.ndarray) -> np.ndarray:
 
 
 def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and places of a text's seeds, and the bytes (seed, 24) of the words around them."""
+    """Hashes and places of a text's seeds, and the bytes (seed, 24) of the words around them.
+
+    After them come the pairs: a seed with the next one far enough on, at the place of the first.
+    """
     count = len(codes) - SHINGLE + 1
     if count < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, BEFORE + AFTER), np.uint8)
@@ -59,10 +64,16 @@ def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = np.flatnonzero(hashes == over_runs(np.maximum, np.concatenate([padding, least, padding])))
     else:
         places = hashes.argmin(keepdims=True)
+    following = np.searchsorted(places, places + LEAST - SHINGLE)
+    pairs = np.flatnonzero(following < len(places))
+    single = hashes[places]
+    double = single[pairs] * np.uint64(0x9E3779B97F4A7C15) + single[following[pairs]]
+    double ^= double >> np.uint64(29)
+    found, places = np.concatenate([single, double]), np.concatenate([places, places[pairs]])
     around = np.concatenate([np.zeros(BEFORE, np.uint8), (codes >> np.uint64(56)).astype(np.uint8), np.zeros(AFTER, np.uint8)])
     offsets = np.concatenate([np.arange(BEFORE), BEFORE + SHINGLE + np.arange(AFTER)])
     # Word i stands at i + BEFORE; past the end of a text there are zeros.
-    return hashes[places].view(np.int64), places.astype(np.int32), around[np.minimum(places[:, None] + offsets, len(around) - 1)]
+    return found.view(np.int64), places.astype(np.int32), around[np.minimum(places[:, None] + offsets, len(around) - 1)]
 
 
 def text_seeds(docs: DataFrame) -> DataFrame:
@@ -188,12 +199,32 @@ def align(chain: list[tuple], similarity: float) -> Iterator[tuple[int, int, int
             parts += [(first, cut), (cut + 1, last)]
 
 
+def alike(parts: list[tuple], words: int, similarity: float) -> Iterator[tuple]:
+    """Those of neighbouring parts that together make passages of ``words`` words; others are cut at the widest gap."""
+    left = [parts]
+    while left:
+        group = left.pop()
+        start = end = group[0][0]
+        same, gaps = 0.0, []
+        for a, b, *_, equal in group:
+            gaps.append(a - end)
+            same += equal * max(0, b - max(a, end)) / (b - a)
+            end = max(end, b)
+        if end - start >= words:
+            if same >= similarity * (end - start) or len(group) == 1:
+                yield from group
+            else:
+                cut = gaps.index(max(gaps[1:]), 1)
+                left += [group[:cut], group[cut:]]
+
+
 def passages(matches: dict[int, list[tuple]], words: int, similarity: float) -> Iterator[tuple]:
     """Shared passages of one document, from its matches with each source.
 
     Yields source, start and length here, start and length there, and equal
     words.  Where neighbouring parts of a passage have different sources, each
-    part is given if together they are long enough.
+    part is given if together they are long enough.  A part inside another is
+    only given if it is long enough alone.
     """
     spans = []
     for source, found in matches.items():
@@ -202,12 +233,11 @@ def passages(matches: dict[int, list[tuple]], words: int, similarity: float) ->
                 if b - a >= LEAST:
                     spans.append((a, b, source, c, d, same))
     group, end = [], 0
-    for span in [*sorted(spans), None]:
+    for span in [*sorted(spans, key=lambda span: (span[0], -span[1], *span[2:])), None]:
         if group and (span is None or span[0] > end + NEAR):
-            if end - group[0][0] >= words:
-                yield from ((source, a, b - a, c, d - c, same) for a, b, source, c, d, same in group)
+            yield from ((source, a, b - a, c, d - c, same) for a, b, source, c, d, same in alike(group, words, similarity))
             group, end = [], 0
-        if span:
+        if span and (span[1] > end or span[1] - span[0] >= words):
             group.append(span)
             end = max(end, span[1])
 
@@ -252,7 +282,8 @@ def shared_passages(docs: DataFrame, words: int = 40, similarity: float = 0.8) -
         .select("doc_id", "source_id", "word", "before", "after", "later",
                 *(F.col(f"there.{c}").alias(f"source_{c}") for c in ("word", "before", "after", "later")))
         .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "source_id", "word")
+        # Of several places for one word a chain can take only one, as places there must ascend.
+        .sortWithinPartitions("doc_id", "source_id", "word", F.desc("source_word"))
     )
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +300,8 @@ def shared_passages(docs: DataFrame, words: int = 40, similarity: float = 0.8) -
         names = ["doc_id", "source_id", "start", "n_words", "source_start", "source_words", "n_equal"]
         output = []
         for doc_id, group in groupby(rows(), lambda row: row[0]):
-            matches = {s: [m[2:] for m in part] for s, part in groupby(group, lambda row: row[1])}
+            # Seeds and pairs of seeds often give the same match.
+            matches = {s: list({m[2:4]: m[2:] for m in part}.values()) for s, part in groupby(group, lambda row: row[1])}
             output += [(doc_id, *passage) for passage in passages(matches, words, similarity)]
             if len(output) > 10_000:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*output)], names)

@@ -102,6 +102,19 @@ def test_passages_around_own_words_are_all_found(spark):
         assert starts[0][0] <= 8 and 42 <= starts[0][1] <= 52 and own - 2 <= starts[1][0] <= own + 8
 
 
+def test_passages_of_phrases_from_earlier_texts_are_found(spark):
+    passage = prose(4000, 50).split()
+    long = [(i, f"{prose(4000 + i, 60)} {' '.join(passage)} {prose(4001 + i, 60)}") for i in (100, 200)]
+    phrases = [(i, " ".join(passage[i : i + 5])) for i in range(46)]
+    got = passages.shared_passages(spark.createDataFrame(phrases + long, "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, r.source_id) for r in got] == [(200, 100)] and got[0].n_words >= 42
+    # Halves with earlier sources of their own are joined to one passage.
+    halves = [(i, f"{prose(4300 + i, 60)} {' '.join(passage[25 * i : 25 * i + 25])} {prose(4400 + i, 60)}") for i in range(2)]
+    got = passages.shared_passages(spark.createDataFrame(halves + long, "doc_id bigint, text string")).collect()
+    got = [r for r in got if r.doc_id == 200]
+    assert max(r.start + r.n_words for r in got) - min(r.start for r in got) >= 40
+
+
 def test_chains_are_the_best_ones():
     import random
 
