@@ -106,6 +106,13 @@ def fingerprint_links(distinct: DataFrame, distance: int, segments: int = 16, cr
     return links.distinct()
 
 
+def with_roots(distinct: DataFrame, distance: int) -> DataFrame:
+    """The rows of ``distinct``, one for each ``fingerprint``, with ``root``, the smallest one reachable over links."""
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` of every row of ``docs``.
 
@@ -118,25 +125,30 @@ def near_duplicate_classes(docs: DataFrame, shingle: int = 3, distance: int = 2)
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "fingerprints")
     add_fingerprints(docs, shingle).write.parquet(folder)
     prints = spark.read.schema("doc_id bigint, fingerprint bigint").parquet(folder)
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(first.select("fingerprint"), distance))
-    rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = with_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_class(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id stands for its class of near-duplicates, all columns kept.
+    """One row of ``docs`` for each class of near-duplicates, all columns kept.
 
-    Rows of a class without any id, and rows that repeat a kept id, are
-    reduced to one.
+    It is the row with the smallest id, nulls last; among rows with that id, a
+    hash of the text decides.  Classes depend on texts alone, so ids may be
+    missing or repeated.
     """
-    kept = near_duplicate_classes(docs, shingle, distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Ids as strings that are never null make a key for both the join and the choice of one row.
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = kept.select(key.alias("key")).distinct()
-    columns = [F.col(f"row.{c}") for c in docs.columns]
-    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*columns)
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "fingerprinted-rows")
+    hashed = F.arrow_udf(lambda texts: pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64()), "bigint")
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row_id"), hashed("text").alias("fingerprint"), F.struct(*docs.columns).alias("row")
+    )
+    rows.write.parquet(folder)
+    # Numbering happened above: from here on the row ids are read, not made again.
+    rows = spark.read.schema(rows.schema).parquet(folder)
+    doc_id = F.col("row.doc_id")
+    order = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), F.xxhash64("row.text").alias("text"), "row_id")
+    # The first row of each fingerprint comes first, so that copies never meet in a join.
+    first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    kept = with_roots(first, distance).groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.row_id"), "row_id", "left_semi").select(*(F.col(f"row.{c}") for c in docs.columns))

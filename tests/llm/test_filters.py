@@ -51,7 +51,14 @@ def test_near_duplicate_classes_equal_brute_force(docs, no_docs, rows):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
     kept = near_duplicates.one_of_each_class(docs)
     assert kept.columns == docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter(set(first.values()))
+    # One row of each class: documents that share an id but no text are both kept.
+    assert Counter((r.doc_id, root[simhash(r.text)]) for r in kept.collect()) == Counter((first.get(r), r) for r in set(root.values()))
+
+
+def test_one_of_each_class_needs_no_ids(docs, rows):
+    kept = near_duplicates.one_of_each_class(docs.withColumn("doc_id", F.lit(None).cast("bigint"))).collect()
+    root = classes({simhash(row[1]) for row in rows})
+    assert Counter(root[simhash(r.text)] for r in kept) == Counter(set(root.values()))
 
 
 @pytest.mark.parametrize("distance, crowded", [(1, 256), (2, 256), (2, 3), (3, 256)])
