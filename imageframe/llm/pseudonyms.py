@@ -2,7 +2,8 @@
 
 Each e-mail address, network address, card, phone and account number, secret
 and titled name gets a surrogate of its kind, made from a hash of a secret key
-and the value.  The same value has the same surrogate in every document, also
+and the value.  Names found with a title are also replaced where the same text
+repeats them without one; names that never have a title are not detected.  The same value has the same surrogate in every document, also
 where it is written differently (``+1 017 555`` and ``+1 (017) 555``, or ``Mr
 Smith`` and ``Mr John Smith``), and surrogates keep the layout of numbers,
 valid card check digits, and the script and gender of names.
@@ -19,20 +20,28 @@ from pyspark.sql import functions as F
 
 from imageframe.session import fresh_dir
 
-MALE = ("Mr", "Herr", "Señor", "Monsieur", "Господин")
-FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа")
-TITLE = rf"(?:{'|'.join(MALE + FEMALE)})\.?"
+MALE = ("Mr", "Sir", "Herr", "Herrn", "Señor", "Sr", "Monsieur", "Господин")
+FEMALE = ("Mrs", "Ms", "Miss", "Lady", "Frau", "Señora", "Señorita", "Sra", "Madame", "Mme", "Mlle", "Госпожа")
+EITHER = ("Mx", "Dr", "Doctor", "Prof", "Professor", "Doctora", "Docteur", "Доктор", "Профессор")
+TITLE = rf"(?:{'|'.join(MALE + FEMALE + EITHER)})\.?"
+NAME = r"\p{Lu}[\p{L}'-]+"
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+HEX = "[0-9A-Fa-f]{1,4}"
 
 #: Kind -> pattern, tried in this order where several start at the same place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<=(?:token|secret|password|passwd|key)[\"']? ?[=:] ?[\"']?)[A-Za-z0-9_/+\-]{12,}|\b[0-9a-f]{32,}\b",
+    "secret": r"(?<=(?i:token|secret|password|passwd|key)[\"']? ?[=:] ?[\"']?)[A-Za-z0-9_/+\-]{12,}|\b[0-9a-f]{32,}\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ipv6": rf"(?<![\w:])(?:(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]*\d){HEX}(?::{HEX}){{0,6}}::(?:{HEX}(?::{HEX}){{0,5}})?)(?!:?\w)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\d\p{L}-])",
+    "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\d\p{L}-])"
+    # In pairs of digits, and without any gaps.
+    r"|(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,2}(?:[ .-]\d{2}){3,4}|0\d(?:[ .-]\d{2}){4}|\+\d{8,15}|0[1-9]\d{8,9})(?![\d\p{L}-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"\b{TITLE} \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "person": rf"\b(?:{TITLE} )++{NAME}(?: {NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
 #: Whatever matches ANY also matches this, which is much quicker to rule out.
@@ -44,19 +53,43 @@ PIECES = "array<struct<place:int,kind:string,value:string,surface:string>>"
 def _kind(found: Column) -> Column:
     """The kind of a string that matched ANY."""
     kind = F.when(found.contains("@"), "email").when(found.rlike(rf"^{TITLE} "), "person")
-    for name in ("iban", "ip", "ssn", "phone", "card"):
+    for name in ("iban", "ip", "ipv6", "ssn", "phone", "card"):
         # A string on its own has no neighbours, so its pattern must cover it all.
         kind = kind.when(found.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.otherwise("secret")
 
 
-def _pieces(text: Column) -> Column:
-    """The text cut into what is kept (kind null) and what is replaced, in order."""
+def _names(text: Column) -> Column:
+    """The names that follow titles in a text: all of them, and the given names of women and of men."""
+    people = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
+    untitled = lambda person: F.split(F.regexp_replace(person, rf"^(?:{TITLE} )+", ""), " ")
+    given = lambda titles: F.transform(
+        F.filter(people, lambda p: p.rlike(rf"^(?:{TITLE} )*(?:{'|'.join(titles)})\.? ") & (F.size(untitled(p)) > 1)),
+        lambda p: untitled(p)[0],
+    )
+    return F.struct(
+        F.array_distinct(F.flatten(F.transform(people, untitled))).alias("all"),
+        given(FEMALE).alias("female"),
+        F.array_union(given(MALE), given(EITHER)).alias("male"),
+    )
+
+
+def _pieces(text: Column, names: Column) -> Column:
+    """The text cut into what is kept (kind null) and what is replaced, in order.
+
+    ``names`` are the text's own, which are also replaced where they stand without a title.
+    """
+    repeated = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])(?:"), F.array_join(names["all"], "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    pattern = F.when(F.size(names["all"]) > 0, repeated).otherwise(ANY)
 
     def replaced(found: Column, i: Column) -> Column:
-        kind = _kind(found)
-        words = F.split(found, " ")
-        gender = F.when(F.regexp_replace(words[0], r"\.$", "").isin(*FEMALE), "given_female").otherwise("given_male")
+        untitled = F.array_contains(names["all"], found)
+        kind = F.when(untitled, "person").otherwise(_kind(found))
+        title = F.when(untitled, "").otherwise(F.regexp_extract(found, rf"^(?:{TITLE} )*", 0))
+        words = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
+        # A given name has one gender in a text, whatever title it has.
+        gender = F.when(F.array_contains(names["female"], words[0]), "given_female").otherwise("given_male")
+        is_given = untitled & (F.array_contains(names["female"], found) | F.array_contains(names["male"], found))
 
         def piece(j, kind, surface):
             value = F.when(kind.isin(*NUMBERS), F.upper(F.regexp_replace(surface, r"[^A-Za-z0-9]", "")))
@@ -65,22 +98,21 @@ def _pieces(text: Column) -> Column:
 
         text_piece = lambda j, s: F.struct((i * 8 + j).cast("int").alias("place"), F.lit(None).cast("string").alias("kind"),
                                            F.lit(None).cast("string").alias("value"), s.alias("surface"))
-        name = lambda j, k, s: F.array(text_piece(j, F.lit(" ")), piece(j + 1, k, s))
         person = F.when(
-            F.size(words) > 2,
-            F.concat(F.array(text_piece(1, words[0])), name(2, gender, F.get(words, 1)), name(4, F.lit("surname"), F.get(words, 2))),
-        ).otherwise(F.concat(F.array(text_piece(1, words[0])), name(2, F.lit("surname"), F.get(words, 1))))
+            F.size(words) > 1,
+            F.array(text_piece(1, title), piece(2, gender, words[0]), text_piece(3, F.lit(" ")), piece(4, F.lit("surname"), F.get(words, 1))),
+        ).otherwise(F.array(text_piece(1, title), piece(2, F.when(is_given, gender).otherwise("surname"), words[0])))
         # A phone number's country code stays.
-        code = F.when(kind == "phone", F.regexp_extract(found, r"^(?:\+\d{1,3}[ .-]?)?", 0)).otherwise("")
+        code = F.when(kind == "phone", F.regexp_extract(found, rf"^(?:\+(?:\d{{1,3}}(?=[ .(-])|{COUNTRY}|\d{{3}})[ .-]?(?:\(0\) ?)?)?", 0)).otherwise("")
         number = F.substring(found, F.length(code) + 1, F.length(found))
         return F.when(kind == "person", person).otherwise(F.array(text_piece(1, code), piece(2, kind, number)))
 
     nothing = F.lit(None).cast("string")
     kept = F.transform(
-        F.split(text, ANY, -1),
+        F.split(text, pattern, -1),
         lambda gap, i: F.struct((i * 8).cast("int").alias("place"), nothing.alias("kind"), nothing.alias("value"), gap.alias("surface")),
     )
-    return F.concat(kept, F.flatten(F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced)))
+    return F.concat(kept, F.flatten(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), replaced)))
 
 
 def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
@@ -124,6 +156,7 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
     return (
         F.when(kind == "email", F.concat(F.substring_index(plain, "@", 1), F.lit("@"), host))
         .when(kind == "ip", F.concat_ws(".", *(octet(3 * i) for i in range(4))))
+        .when(kind == "ipv6", F.concat(F.lit("2001:db8"), *(x for i in range(6) for x in (F.lit(":"), *(pick("123456789abcdef", F.lit(4 * i + j)) for j in range(4))))))
         .when(kind == "card", card)
         .when(kind == "iban", F.concat(F.substring(value, 1, 2), F.substring(plain, F.lit(3), F.length(value))))
         .when(kind.isin("given_male", "given_female", "surname"), F.when(value.rlike(r"\p{IsCyrillic}"), name(cyrillic, 1)).otherwise(name(latin, 0)))
@@ -178,8 +211,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     spark = docs.sparkSession
     text = F.col("text")
     suspect = F.coalesce(text.rlike(HINT) & text.rlike(ANY), F.lit(False))
-    found = docs.filter(suspect).select(
-        F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("row"), _pieces(text).alias("pieces")
+    found = docs.filter(suspect).select(F.struct(*docs.columns).alias("row"), _names(text).alias("names"))
+    found = found.select(
+        F.monotonically_increasing_id().alias("row_id"), "row", _pieces(F.col("row.text"), F.col("names")).alias("pieces")
     )
     folder = fresh_dir(spark, "personal-data")
     found.write.parquet(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import math
 import os
 import re
@@ -54,6 +55,28 @@ def test_names_keep_gender_script_and_identity(replaced):
     assert re.fullmatch("[А-Я][а-я]+", names[6]) and re.fullmatch("[А-Я][а-я]+", names[7]) and names[7] != "Петров"
 
 
+def test_further_layouts_are_replaced(spark):
+    # Made up for this test, as above.
+    texts = [
+        "Call +33612345678 or +33 6 12 34 56 78 now", "Call 01 23 45 67 89 or 0123456789 now", "API_KEY=abcDEF123456ghi and Password: Zyxw9876vuts5",
+        "Hosts 2001:db8:85a3::8a2e:370:7334, fe80::1 and 2001:0db8:0:0:0:0:0:1: all up", "Dr. Ann Lee and Herr Dr. Schmidt. Lee left; Ann Lee and Schmidt's dog, not Leeds",
+        "At 12:30:45 std::vector and a::b, ratio 3:2, 2024-05-06 10:20",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, "secret").collect()}
+    a, b = re.fullmatch(r"Call \+33(\d{9}) or \+33 (\d(?: \d\d){4}) now", got[0]).groups()
+    assert a == b.replace(" ", "") != "612345678"
+    a, b = re.fullmatch(r"Call (\d\d(?: \d\d){4}) or (\d{10}) now", got[1]).groups()
+    assert a.replace(" ", "") == b != "0123456789"
+    a, b = re.fullmatch(r"API_KEY=(\w{15}) and Password: (\w{13})", got[2]).groups()
+    assert a != "abcDEF123456ghi" and b != "Zyxw9876vuts5"
+    hosts = re.fullmatch(r"Hosts (\S+), (\S+) and (\S+): all up", got[3]).groups()
+    assert len({ipaddress.IPv6Address(h) for h in hosts}) == 3 and not any(h in texts[3] for h in hosts)
+    names = re.fullmatch(r"Dr\. (\w+) (\w+) and Herr Dr\. (\w+)\. (\w+) left; (\w+) (\w+) and (\w+)'s dog, not Leeds", got[4]).groups()
+    assert names[0] == names[4] != "Ann" and names[1] == names[3] == names[5] != "Lee" and names[2] == names[6] != "Schmidt"
+    assert got[5] == texts[5]
+
+
 def test_texts_without_private_values_stay(replaced):
     kept = {t for _, t, n in replaced if n == 0}
     assert kept == {None, "", PRIVATE[5][1], "Nothing private: a@b"}
