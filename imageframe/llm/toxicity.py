@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imageframe.llm.text import alnum_words
@@ -61,27 +61,32 @@ def telling(toxic: np.ndarray, texts: np.ndarray, share: float) -> np.ndarray:
     return (part > share) & (ratio > 5 + np.log(max(1, len(texts))))
 
 
-def fit_sentences(documents: list[tuple[str | None, int]], steps: int = 200, rate: float = 0.2) -> SentenceModel:
+def fit_sentences(
+    documents: list[tuple[str | None, int]], times: list[int] | None = None, steps: int = 200, rate: float = 0.2
+) -> SentenceModel:
     """Train on texts with labels 0 or 1, using the words that tell toxic texts.
 
+    ``times`` says how many copies each text stands for, one if not given.
+
     Copies would count as evidence again and again, so a text weighs the less,
     the more texts share its typical sentence.  Without both labels every text
     scores the share of label 1.
     """
     labels = np.array([label for _, label in documents], float)
+    times = np.ones(len(labels), int) if times is None else np.array(times, int)
     if not 0 < labels.sum() < len(labels):
-        return SentenceModel({}, -30.0, float(labels.mean()) if len(labels) else 0.0)
+        return SentenceModel({}, -30.0, float(np.average(labels, weights=times)) if len(labels) else 0.0)
     places, copies, bags = {}, {}, []
-    for text, _ in documents:
+    for (text, _), n in zip(documents, times.tolist()):
         found = sentences(text)
         marks = [xxhash.xxh64_intdigest(b" ".join(sorted(words))) for _, _, words in found]
         for mark in set(marks):
-            copies[mark] = copies.get(mark, 0) + 1
+            copies[mark] = copies.get(mark, 0) + n
         bag = []
         for _, _, words in found:
             bag.append(np.fromiter((places.setdefault(w, len(places)) for w in words), np.int32, len(words)))
         bags.append((bag, marks))
-    shares = np.array([1 / np.median([copies[m] for m in marks]) if marks else 1.0 for _, marks in bags])
+    shares = times * np.array([1 / np.median([copies[m] for m in marks]) if marks else 1.0 for _, marks in bags])
     among = np.zeros((2, len(places)))
     for (bag, _), share, label in zip(bags, shares, labels.astype(int)):
         if bag:
@@ -120,14 +125,20 @@ def fit_sentences(documents: list[tuple[str | None, int]], steps: int = 200, rat
     return SentenceModel(weights, float(theta[size]), float(1 / (1 + np.exp(-theta[-1]))))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 10_000) -> SentenceModel:
-    """Train on ``text`` and ``label`` of at most ``sample`` rows, chosen by a hash of the text.
+def fit_toxicity(labelled: DataFrame, sample: int = 10_000, characters: int = 100_000_000) -> SentenceModel:
+    """Train on ``text`` and ``label`` of at most ``sample`` different texts, chosen by a hash of the text.
 
+    Copies with the same label count as one text that weighs more.  Fewer texts
+    are taken where together they would have over ``characters`` characters.
     Rows without a label are left out; a null text counts as empty.
     """
     rows = labelled.filter("label is not null").select("text", F.col("label").cast("int").alias("label"))
-    rows = rows.orderBy(F.xxhash64("text"), "label").limit(sample)
-    return fit_sentences([(row.text, row.label) for row in rows.collect()])
+    order = [F.xxhash64("text"), F.col("label")]
+    rows = rows.groupBy("text", "label").agg(F.count("*").alias("times")).orderBy(*order).limit(sample)
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    rows = rows.withColumn("until", F.sum(length).over(before)).filter(F.col("until") <= characters).collect()
+    return fit_sentences([(row.text, row.label) for row in rows], [row.times for row in rows])
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:

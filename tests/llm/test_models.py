@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 from llm_rows import prose
 from pyspark.sql import functions as F
 
@@ -174,6 +175,19 @@ def test_toxicity_is_learned_from_document_labels(spark, docs, no_docs):
     assert toxicity.fit_toxicity(docs.withColumn("label", F.lit(None).cast("int"))).score("x")[0] == 0
 
 
+def test_copies_leave_room_for_other_labelled_texts(spark):
+    # Made-up texts: "vile" marks the toxic ones.
+    rows = [(prose(i, 80) + " vile" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    hashed = lambda row: (xxhash.xxh64_intdigest(row[0].encode(), 42) + 2**63) % 2**64  # in the order of signed numbers
+    copied = min((row for row in rows if not row[1]), key=hashed)
+    labelled = spark.createDataFrame(rows + [copied] * 500, "text string, label int")
+    assert set(toxicity.fit_toxicity(labelled, sample=400).weights) == {b"vile"}
+    assert not toxicity.fit_toxicity(labelled, sample=400, characters=1_000).weights
+    once = toxicity.fit_sentences([*rows, *[copied] * 4])
+    counted = toxicity.fit_sentences(rows, [5 if row == copied else 1 for row in rows])
+    assert math.isclose(once.weights[b"vile"], counted.weights[b"vile"], rel_tol=1e-6)
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     docs = spark.read.parquet(folder).withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
