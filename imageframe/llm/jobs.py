@@ -6,15 +6,20 @@ Tokenizer files are looked for in the folder that the environment variable
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.llm import (
     bpe,
+    centroids,
     contamination,
+    inner_products,
     language_model,
+    lexical_search,
     near_duplicates,
     passages,
     pseudonyms,
@@ -22,6 +27,7 @@ from imageframe.llm import (
     token_counts,
     token_files,
     toxicity,
+    vectors,
 )
 from imageframe.session import fresh_dir
 from imageframe.sources.tables import read_table
@@ -133,3 +139,40 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         F.size("sentences").alias("n_offending"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth one, in units of 1/1024."""
+    rows = read_table(spark, data_dir, "embeddings")
+    rows = rows.select("vec_id", vectors.whole_parts(F.col("embedding"), 1024).alias("embedding"))
+    found = inner_products.top_inner_products(rows, F.col("vec_id") % 100 == 0)
+    return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str, clusters: int = 16, width: int = 64) -> DataFrame:
+    """Every vector's cluster after three rounds, in units of 1/64, with the clusters' summed distances.
+
+    The first centroids are the vectors whose ids have the smallest hashes.
+    """
+    rows = read_table(spark, data_dir, "embeddings").filter(vectors.finite(F.col("embedding")) & (F.size("embedding") == width))
+    rows = rows.select("vec_id", vectors.whole_parts(F.col("embedding"), 64).alias("embedding"))
+    order = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    first = rows.orderBy(order.asc_nulls_last(), "embedding").limit(clusters).collect()
+    start = np.array([row.embedding for row in first]).reshape(len(first), width)
+    found, final = centroids.nearest_centroids(rows, start)
+    found.write.parquet(folder := fresh_dir(spark, "vector-clusters"))
+    found = spark.read.schema(found.schema).parquet(folder)
+    sums = {row.cluster: row.total for row in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in final.tolist()]
+    summary = spark.createDataFrame(
+        [(c, sums.get(c, 0), sum(sums.values()), digest) for c, digest in enumerate(digests)],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
