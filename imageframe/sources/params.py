@@ -93,6 +93,19 @@ def latest_valid(checks: DataFrame) -> DataFrame:
     )
 
 
+def resumable_checkpoints(spark: SparkSession, params: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, the newest checkpoint from which training can go on, as ``latest_valid`` gives it.
+
+    Besides valid weights it needs the update rule's running averages
+    (``velocity``), finite and as long as the weights; plain ``sgd`` has none.
+    """
+    finite = F.forall("velocity", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    kept = F.coalesce(finite & (F.size("velocity") == F.size("data")), F.lit(False)) | (F.col("optimizer") == "sgd")
+    moving = params.join(runs.select("run_id", "optimizer"), "run_id").groupBy("run_id", "step").agg(F.bool_and(kept).alias("kept"))
+    checks = checkpoint_checks(spark, params, runs).join(moving, ["run_id", "step"], "left")
+    return latest_valid(checks.withColumn("reason", F.coalesce("reason", F.when(~F.col("kept"), "velocity"))))
+
+
 def reference_checkpoint(checks: DataFrame) -> tuple[int, int] | None:
     """The valid checkpoint with the smallest run_id, then the smallest step."""
     row = (

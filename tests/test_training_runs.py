@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from imageframe.functions import network as N
 from imageframe.operators import features, metrics
 from imageframe.operators.scoring import predict
-from imageframe.operators.training import averaged_passes, full_batch_steps, network_steps
+from imageframe.operators.training import Training, full_batch_steps, in_shards, network_steps, train_network
 from imageframe.plans import training_runs as T
 
 
@@ -42,17 +42,103 @@ def test_network_steps_equal_numpy(spark, setup):
         np.testing.assert_allclose(got.params[name], want.params[name], rtol=1e-8, atol=1e-12)
 
 
-def test_averaged_pass_over_one_task_equals_batches_in_order(spark):
-    rows = _rows(70)
-    rule = T.SETUPS["momentum"][2]
-    start = N.init_network("classic_relu", 1)
-    got, _ = averaged_passes(spark, spark.createDataFrame(rows, "label int, pix binary").coalesce(1), start, rule, 1)
-    x, y = _arrays(rows)
-    want, velocity = start.copy(), {}
-    for t, at in enumerate(range(0, 70, 32)):
-        rule.step(want.params, N.loss_and_gradients(want, x[at : at + 32], y[at : at + 32])[1], velocity, t)
+def _samples(spark, rows, held_out=0):
+    """Rows with keys, the last ``held_out`` of them for validation."""
+    table = [(i, y, p, i >= len(rows) - held_out) for i, (y, p) in enumerate(rows)]
+    return spark.createDataFrame(table, "key int, label int, pix binary, held_out boolean")
+
+
+def _shards(samples):
+    """Each shard's training rows as (label, pix), in order."""
+    parts = samples.filter("not held_out").withColumn("shard", F.spark_partition_id()).collect()
+    return [[(r.label, r.pix) for r in parts if r.shard == shard] for shard in sorted({r.shard for r in parts})]
+
+
+def _same(got, want, **tolerance):
     for name in N.PARAM_NAMES:
-        np.testing.assert_allclose(got.params[name], want.params[name], rtol=1e-9, atol=1e-13)
+        np.testing.assert_allclose(got[name], want[name], **(tolerance or {"rtol": 1e-9, "atol": 1e-13}))
+
+
+@pytest.mark.parametrize("setup", ["momentum", "decayed_momentum", "sgd"])
+def test_rounds_equal_local_steps_averaged_by_rows(spark, setup):
+    preset, _, rule = T.SETUPS[setup]
+    samples = in_shards(_samples(spark, _rows(100), 20), "key", least=3).cache()
+    trained = train_network(samples, Training(N.init_network(preset, 1)), rule, 2, passes=2)
+    net, velocity, steps = N.init_network(preset, 1), {}, 0
+    for _ in range(2):
+        ends = []
+        for rows in _shards(samples):
+            x, y = _arrays(rows)
+            own, moving = net.copy(), {k: v.copy() for k, v in velocity.items()}
+            for t, at in enumerate([*range(0, len(x), 32)] * 2):
+                rule.step(own.params, N.loss_and_gradients(own, x[at : at + 32], y[at : at + 32])[1], moving, steps + t)
+            ends.append((len(x), own.params, moving))
+        total = sum(n for n, *_ in ends)
+        net = N.Network(preset, {k: sum(n * w[k] for n, w, _ in ends) / total for k in N.PARAM_NAMES})
+        velocity = {k: sum(n * v[k] for n, _, v in ends) / total for k in ends[0][2]}
+        steps += round(2 * total / 32)
+    _same(trained.net.params, net.params)
+    assert trained.steps == steps == 10 and trained.velocity.keys() == velocity.keys()
+    x, y = _arrays(_rows(100)[80:])
+    assert trained.history[-1]["val_loss"] == pytest.approx(N.loss_and_gradients(net, x, y)[0])
+
+
+def test_stopped_training_resumes_to_the_same_weights(spark, tmp_path):
+    rule = T.SETUPS["momentum"][2]
+    samples = in_shards(_samples(spark, _rows(90), 10), "key", least=4).cache()
+    start = Training(N.init_network("classic_relu", 3), steps=7)
+    whole = train_network(samples, start, rule, 3)
+    for rounds in (1, 2, 2, 3):
+        parts = train_network(samples, start, rule, rounds, folder=str(tmp_path / "state"))
+        assert len(parts.history) == rounds
+    for a, b in ((whole.net, parts.net), (whole.best, parts.best)):
+        assert all((a.params[k] == b.params[k]).all() for k in N.PARAM_NAMES)
+    assert all((whole.velocity[k] == parts.velocity[k]).all() for k in N.PARAM_NAMES)
+    assert parts.history == whole.history and parts.steps == whole.steps
+
+
+def test_best_weights_have_the_lowest_validation_loss(spark):
+    samples = in_shards(_samples(spark, _rows(60), 20), "key", least=2).cache()
+    rule = N.UpdateRule("momentum", lr=0.05)
+    trained = train_network(samples, Training(N.init_network("wide_relu", 1)), rule, 6)
+    losses = [h["val_loss"] for h in trained.history]
+    x, y = _arrays(_rows(60)[40:])
+    assert min(losses) < losses[-1], "training must go past its best for this test to mean anything"
+    assert N.loss_and_gradients(trained.best, x, y)[0] == pytest.approx(min(losses))
+
+
+def test_diverging_shards_are_left_out(spark):
+    """Black images of one class stay finite at a step size at which noise diverges."""
+    keys = spark.range(200).select("id", F.pmod(F.hash(F.col("id").cast("int")), F.lit(2)).alias("shard")).collect()
+    noise = _rows(200)
+    rule = N.UpdateRule("sgd", lr=1e80)
+    start = Training(N.init_network("wide_relu", 1))
+
+    def trained(calm: set[int]):
+        rows = [(7, bytearray(1024)) if r.shard in calm else noise[r.id] for r in keys]
+        return train_network(in_shards(_samples(spark, rows), "key", least=2).cache(), start, rule, 2)
+
+    one = trained({0})
+    assert not one.stopped and [h["diverged"] for h in one.history] == [1, 1]
+    assert all(np.isfinite(v).all() for v in one.net.params.values()) and np.isfinite(one.history[-1]["loss"])
+    none = trained(set())
+    assert none.stopped and [h["diverged"] for h in none.history] == [2]
+    assert none.net.params.keys() == start.net.params.keys()
+    assert all((none.net.params[k] == start.net.params[k]).all() for k in N.PARAM_NAMES)
+
+
+def test_stopped_runs_are_finished(spark, sf001, tmp_path):
+    got = T.checkpoint_resume_run(spark, sf001, str(tmp_path)).collect()
+    saved = {r.run_id: r for r in spark.read.parquet(f"{sf001}/stopped_runs.parquet").collect()}
+    assert {r.run_id for r in got} == set(saved)
+    by_run = {i: [r for r in got if r.run_id == i] for i in saved}
+    # The newest checkpoints of the second and third run are incomplete and hold NaN; the fourth has no complete one.
+    assert [rows[0].resumed_step for _, rows in sorted(by_run.items())] == [989233, 24298, 988654, None]
+    for i, rows in by_run.items():
+        if rows[0].resumed_step is not None:
+            assert rows[-1].steps >= saved[i].planned_steps and all(np.isfinite(r.val_loss) for r in rows)
+    again = T.checkpoint_resume_run(spark, sf001, str(tmp_path)).collect()
+    assert again == got
 
 
 def test_training_on_all_rows_lowers_the_loss(spark, sf001):
