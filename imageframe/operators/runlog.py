@@ -10,7 +10,7 @@ spread over many tasks rather than held by one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STEP_COLUMNS = ["run_id", "step", "attempt", "loss", "logged_at"]
@@ -179,3 +179,35 @@ def restart_overlap(steps: DataFrame) -> DataFrame:
         F.sum("copies").cast("bigint").alias("n_copies"),
     )
     return per_run.filter(F.col("n_relogged") > 0)
+
+
+def training_time(steps: DataFrame, pause: int = 60) -> DataFrame:
+    """Per run: seconds of training and standing still, pauses, distinct steps and those trained again.
+
+    The time between two rows that follow each other in ``logged_at`` is a
+    pause if it is over ``pause`` seconds.  Rows are first compared within each
+    hour, then the ends of the hours with each other, so that a long run is
+    never sorted in one task.
+    """
+    at, hour = F.unix_micros("logged_at"), Window.partitionBy("run_id", "hour").orderBy("at")
+    rows = steps.select("run_id", F.date_trunc("hour", "logged_at").alias("hour"), at.alias("at"))
+    gap, limit = F.col("gap"), pause * 1_000_000
+
+    def summed(gaps: DataFrame, *keys: str) -> DataFrame:
+        return gaps.groupBy(*keys).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"),
+            *(F.coalesce(F.sum(F.when(kind, gap)), F.lit(0)).alias(name) for name, kind in (("trained", gap <= limit), ("paused", gap > limit))),
+            F.count_if(gap > limit).alias("pauses"),
+        )
+
+    within = summed(rows.select("run_id", "hour", F.col("at").alias("first"), F.col("at").alias("last"), (F.col("at") - F.lag("at").over(hour)).alias("gap")), "run_id", "hour")
+    ends = within.withColumn("gap", F.col("first") - F.lag("last").over(Window.partitionBy("run_id").orderBy("hour")))
+    between = summed(ends.select("run_id", "first", "last", "gap"), "run_id").drop("first", "last")
+    total = within.groupBy("run_id").agg(*(F.sum(c).alias(f"{c}_within") for c in ("trained", "paused", "pauses")))
+    attempts = steps.select("run_id", "step", "attempt").distinct().groupBy("run_id", "step").agg((F.count("*") - 1).alias("again"))
+    counts = attempts.groupBy("run_id").agg(F.count("*").alias("n_steps"), F.sum("again").alias("n_repeated"))
+    both = lambda c: F.col(c) + F.col(f"{c}_within")
+    return counts.join(total, "run_id").join(between, "run_id").select(
+        "run_id", "n_steps", "n_repeated", (both("trained") / 1e6).alias("train_seconds"),
+        (both("paused") / 1e6).alias("pause_seconds"), both("pauses").alias("n_pauses"),
+    )

@@ -246,6 +246,46 @@ def test_metric_files_round_trip(spark):
     assert (got[("result", 0)], got[("result", 1)]) == (76.0, 102.0)
 
 
+def test_many_metric_files_are_read_in_one_scan(spark, tmp_path):
+    from imageframe.sources.metric_files import parse_metric_lines, read_metric_files
+
+    files = {}
+    for run in range(40):
+        for kind in ("loss", "result"):
+            path = tmp_path / f"run {run}" / f"{kind}.csv"
+            path.parent.mkdir(exist_ok=True)
+            path.write_text(",0\n" + "".join(f"{i},{run + i / 8}\n" for i in range(run % 4)))
+            files[run, kind] = str(path)
+    files[99, "loss"] = str(tmp_path / "no such file")
+    files[50, "loss"] = str(tmp_path / "run [12]" / "loss.csv")  # two files
+    lines = read_metric_files(spark, files)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
+    want = [(run, kind, i, run + i / 8) for run in range(40) for kind in ("loss", "result") for i in range(run % 4)]
+    want += [(50, "loss", i, run + i / 8) for run in (1, 2) for i in range(run)]
+    assert sorted((r.run_id, r.file, r.point, r.value) for r in parse_metric_lines(lines).collect()) == sorted(want)
+    assert lines.filter("line_no = 0").count() == 82 and lines.select("line_id").distinct().count() == lines.count()
+
+
+def test_curves_of_different_spacing_on_one_axis(spark):
+    """A plain loop looks for the latest point at the end of every epoch."""
+    from imageframe.operators.reports import losses_by_epoch
+
+    curves = {1: (7, 7, 30), 2: (1, 250, 4), 3: (100, 100, 9), 4: (3, 10, 50)}  # first rows, spacing, points
+    nan = float("nan")
+    loss = lambda run, k: nan if (run, k) == (3, 2) else float((run * 7 + k * 3) % 5)
+    rows = [(run, k, loss(run, k), since + k * gap, gap) for run, (since, gap, n) in curves.items() for k in range(n) if k != 5]
+    want = {}
+    for epoch in range(1, 40):
+        for run, k, value, since, gap in rows:
+            if since <= epoch * 100 < since + gap:
+                want[run, epoch] = (k, repr(value))
+    finite = {e: sorted({v for (_, x), (_, v) in want.items() if x == e and v != "nan"}) for e in range(40)}
+    got = losses_by_epoch(spark.createDataFrame(rows, "run_id bigint, point bigint, loss double, since bigint, spacing bigint"), 100).collect()
+    assert {(r.run_id, r.epoch): (r.point, repr(r.loss)) for r in got} == want and len(got) == len(want)
+    assert all(r["rank"] == (finite[r.epoch].index(repr(r.loss)) + 1 if r.loss == r.loss else None) for r in got)
+
+
 def test_bootstrap_draws_in_parts_equal_one_draw(spark):
     from imageframe.operators import sampling as S
 
