@@ -135,6 +135,18 @@ def load_network(params: DataFrame, runs: DataFrame, run_id: int, step: int) ->
     return Network(preset, arrays)
 
 
+def load_networks(params: DataFrame, runs: DataFrame, chosen: dict[int, int]) -> dict[int, Network]:
+    """Bring one validated checkpoint of each of some runs (``{run_id: step}``) to the driver, in one read."""
+    steps = params.sparkSession.createDataFrame(list(chosen.items()), "run_id bigint, step bigint")
+    wanted = params.filter(F.col("run_id").isin(*chosen) & F.col("step").isin(*set(chosen.values())))
+    rows = wanted.join(F.broadcast(steps), ["run_id", "step"]).join(runs.select("run_id", "preset"), "run_id")
+    networks: dict[int, Network] = {}
+    for r in rows.select("run_id", "preset", "name", "shape", "data").collect():
+        arrays = networks.setdefault(r.run_id, Network(r.preset, {})).params
+        arrays[r.name] = np.asarray(r.data, dtype=np.float64).reshape(r.shape)
+    return networks
+
+
 def network_rows(net: Network) -> list[tuple]:
     """Parameter rows ``(layer, name, shape, data)`` of a network, in network order."""
     return [
