@@ -22,6 +22,8 @@ Rows whose ``run_id`` is null are heartbeats: they only advance event time
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,6 +164,12 @@ def nonfinite_alerts(steps: DataFrame) -> DataFrame:
     )
 
 
+def _first_alert(rows: DataFrame) -> DataFrame:
+    """Of a run's old and new alert, the one of the smaller step."""
+    first = F.min(F.struct("step", "logged_at", (-F.col("attempt")).alias("order"), "attempt", "kind")).alias("first")
+    return rows.groupBy("run_id").agg(first).select("run_id", "first.step", "first.attempt", "first.logged_at", "first.kind")
+
+
 def start_nonfinite_alerts(steps: DataFrame, table_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep a table with one alert for each run that has logged a non-finite loss.
 
@@ -169,7 +177,7 @@ def start_nonfinite_alerts(steps: DataFrame, table_dir: str, checkpoint: str, tr
     later, however late, it takes the place of the alert, so the table never
     holds two for a run.
     """
-    return _start_table_by_run(nonfinite_alerts(steps), table_dir, checkpoint, trigger)
+    return _start_table_by_run(nonfinite_alerts(steps), _first_alert, table_dir, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- run progress
@@ -197,37 +205,43 @@ def run_progress(steps: DataFrame) -> DataFrame:
     )
 
 
-def _merge_batch(spark: SparkSession, table_dir: str):
+def _later_progress(rows: DataFrame) -> DataFrame:
+    """Of a run's old and new progress, the one further on; ``new`` decides at the same step."""
+    last = F.max(F.struct("last_step", "new", "last_loss")).alias("last")
+    return rows.groupBy("run_id").agg(last, F.max("last_logged_at").alias("last_logged_at"), F.max("n_rows").alias("n_rows")).select(
+        "run_id", "last.last_step", "last.last_loss", "last_logged_at", "n_rows"
+    )
+
+
+def start_run_progress(steps: DataFrame, table_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep a progress table with one row per run, updated in place after every micro-batch."""
+    return _start_table_by_run(run_progress(steps), _later_progress, table_dir, checkpoint, trigger)
+
+
+def _merge_batch(spark: SparkSession, table_dir: str, merged: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("new", F.lit(1))
         current = latest_snapshot(spark, table_dir)
-        if current is not None and "batch_id" in current.columns:
-            done = current.agg(F.max("batch_id")).first()[0]
-            if done is not None and done >= batch_id:
-                return
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if current is not None:
-            kept = current.join(changed.select("run_id"), "run_id", "left_anti")
-            changed = kept.unionByName(changed)
-        commit_snapshot(spark, changed, table_dir)
+            rows = rows.unionByName(current.select(*batch.columns, F.lit(0).alias("new")))
+        commit_snapshot(spark, merged(rows), table_dir)
 
     return write
 
 
-def start_run_progress(steps: DataFrame, table_dir: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep a progress table with one row per run, updated in place after every micro-batch."""
-    return _start_table_by_run(run_progress(steps), table_dir, checkpoint, trigger)
-
-
-def _start_table_by_run(state: DataFrame, table_dir: str, checkpoint: str, trigger) -> StreamingQuery:
+def _start_table_by_run(
+    state: DataFrame, merged: Callable[[DataFrame], DataFrame], table_dir: str, checkpoint: str, trigger
+) -> StreamingQuery:
     """Keep a streaming aggregate by run as a table.
 
-    The aggregate runs in update mode; each batch's changed runs replace their
-    rows in the table (a new committed snapshot).  A replayed batch is
-    recognized by its id and skipped.
+    The aggregate runs in update mode; ``merged`` makes one row of what the
+    table and the batch (``new`` is 1) have for a run.  Merging a batch again
+    changes nothing, so one that is run again after a stop is simply merged,
+    and a stream with a new checkpoint can go on with an existing table.
     """
     writer = (
         state.writeStream.outputMode("update")
-        .foreachBatch(_merge_batch(state.sparkSession, table_dir))
+        .foreachBatch(_merge_batch(state.sparkSession, table_dir, merged))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:
@@ -237,5 +251,4 @@ def _start_table_by_run(state: DataFrame, table_dir: str, checkpoint: str, trigg
 
 def read_table_by_run(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current table of progress or alerts, or None before the first batch."""
-    snap = latest_snapshot(spark, table_dir)
-    return None if snap is None else snap.drop("batch_id")
+    return latest_snapshot(spark, table_dir)
