@@ -134,7 +134,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 3) == 1
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(docs.filter(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.filter(~held_out), labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         F.size("sentences").alias("n_offending"),

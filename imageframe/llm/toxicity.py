@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imageframe.llm.text import alnum_words
@@ -125,20 +125,31 @@ def fit_sentences(
     return SentenceModel(weights, float(theta[size]), float(1 / (1 + np.exp(-theta[-1]))))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 10_000, characters: int = 100_000_000) -> SentenceModel:
-    """Train on ``text`` and ``label`` of at most ``sample`` different texts, chosen by a hash of the text.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000, characters: int = 100_000_000) -> SentenceModel:
+    """Train on the labelled documents: at most ``sample`` different texts, chosen by a hash of the text.
 
-    Copies with the same label count as one text that weighs more.  Fewer texts
-    are taken where together they would have over ``characters`` characters.
-    Rows without a label are left out; a null text counts as empty.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``label``; rows without either are left out, and a null text counts as
+    empty.  Copies with the same label count as one text that weighs more.  A
+    text that would bring the sample over ``characters`` characters is passed
+    over.  Texts are chosen by their hashes and lengths alone, and only the
+    chosen ones are read.
     """
-    rows = labelled.filter("label is not null").select("text", F.col("label").cast("int").alias("label"))
-    order = [F.xxhash64("text"), F.col("label")]
-    rows = rows.groupBy("text", "label").agg(F.count("*").alias("times")).orderBy(*order).limit(sample)
-    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    length = F.coalesce(F.length("text"), F.lit(0))
-    rows = rows.withColumn("until", F.sum(length).over(before)).filter(F.col("until") <= characters).collect()
-    return fit_sentences([(row.text, row.label) for row in rows], [row.times for row in rows])
+    spark, mark = docs.sparkSession, F.xxhash64("text").alias("mark")
+    labels = labels.filter("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    narrow = docs.select("doc_id", mark, F.coalesce(F.length("text"), F.lit(0)).alias("length")).join(labels, "doc_id")
+    texts = narrow.groupBy("mark", "label").agg(F.count("*").alias("times"), F.min("doc_id").alias("doc_id"), F.min("length").alias("length"))
+    chosen, total = [], 0
+    for row in texts.orderBy("mark", "label").limit(sample).collect():
+        if total + row.length <= characters:
+            chosen.append(row)
+            total += row.length
+    if not chosen:
+        return fit_sentences([])
+    wanted = F.broadcast(spark.createDataFrame([(row.doc_id, row.mark) for row in chosen], narrow.select("doc_id", "mark").schema).distinct())
+    read = docs.select("doc_id", "text", mark).join(wanted, ["doc_id", "mark"]).dropDuplicates(["mark"]).select("mark", "text").toArrow()
+    text = dict(zip(read["mark"].to_pylist(), read["text"].to_pylist()))
+    return fit_sentences([(text[row.mark], row.label) for row in chosen], [row.times for row in chosen])
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:

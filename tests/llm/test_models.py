@@ -172,7 +172,8 @@ def test_toxicity_is_learned_from_document_labels(spark, docs, no_docs):
             assert re.search("vile|nasty", text(i)[s["start"] : s["start"] + s["length"]])
     assert toxicity.score_toxicity(docs, model).filter("score between 0 and 0.7").count() == docs.count()
     assert toxicity.score_toxicity(no_docs, model).count() == 0
-    assert toxicity.fit_toxicity(docs.withColumn("label", F.lit(None).cast("int"))).score("x")[0] == 0
+    assert toxicity.fit_toxicity(docs, docs.select("doc_id", F.lit(None).cast("int").alias("label"))).score("x")[0] == 0
+    assert toxicity.fit_toxicity(no_docs, docs.select("doc_id", F.lit(1).alias("label"))).score("x")[0] == 0
 
 
 def test_copies_leave_room_for_other_labelled_texts(spark):
@@ -180,9 +181,17 @@ def test_copies_leave_room_for_other_labelled_texts(spark):
     rows = [(prose(i, 80) + " vile" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
     hashed = lambda row: (xxhash.xxh64_intdigest(row[0].encode(), 42) + 2**63) % 2**64  # in the order of signed numbers
     copied = min((row for row in rows if not row[1]), key=hashed)
-    labelled = spark.createDataFrame(rows + [copied] * 500, "text string, label int")
-    assert set(toxicity.fit_toxicity(labelled, sample=400).weights) == {b"vile"}
-    assert not toxicity.fit_toxicity(labelled, sample=400, characters=1_000).weights
+    first = min(rows, key=hashed)
+    labelled = [(i, *row) for i, row in enumerate(rows + [copied] * 500)]
+    # A repeated row, a text with both labels, one without an id, and a very long one before all others.
+    labelled += [labelled[0], (2000, first[0], 1 - first[1]), (None, "vile", 0)]
+    table = spark.createDataFrame(labelled, "doc_id bigint, text string, label int")
+    fit = lambda **limits: toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "label"), **limits).weights
+    assert set(fit(sample=401)) == {b"vile"}
+    assert not fit(sample=401, characters=1_000)
+    huge = next(t for t in ("long " * 50_000 + str(i) for i in range(10_000)) if hashed((t,)) < hashed(first))
+    table = table.union(spark.createDataFrame([(3000, huge, 0)], table.schema))
+    assert set(fit(sample=402, characters=200_000)) == {b"vile"}
     once = toxicity.fit_sentences([*rows, *[copied] * 4])
     counted = toxicity.fit_sentences(rows, [5 if row == copied else 1 for row in rows])
     assert math.isclose(once.weights[b"vile"], counted.weights[b"vile"], rel_tol=1e-6)
