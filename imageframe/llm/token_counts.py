@@ -34,7 +34,7 @@ def count_tokens(changes: DataFrame, definition: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(definition).encode_texts
         for batch in batches:
-            tokens = pa.array([len(ids) // 4 for ids in encode(text.as_py() for text in batch["text"])], pa.int64())
+            tokens = pa.array([len(ids) // 4 for ids in encode(batch["text"])], pa.int64())
             yield pa.record_batch(
                 [batch["source"], batch["lang"], batch["sign"], tokens], ["source", "lang", "sign", "n_tokens"]
             )

@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         def documents():
             batch = first
             while batch is not None:
-                for doc_id, ids in zip(batch["doc_id"], encode(text.as_py() for text in batch["text"])):
+                for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
                     yield doc_id.as_py(), ids + end
                 batch = next(batches, None)
 

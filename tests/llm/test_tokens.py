@@ -37,6 +37,17 @@ def test_encoders_and_decoder_equal_the_library(library, definition, rows):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_texts_encoded_together_equal_the_library(library, definition, rows):
+    import pyarrow as pa
+
+    # Marks that join small letters only, capitals, long texts and nulls, in texts that share words.
+    texts = [*ODD, None, "H\u0331 T\u0308 W\u030a J\u030c H\u0331", "THE the The, tHE. (the) İ", "a" * 70 + " B", *(row[1] for row in rows)] * 2
+    words = library_tokens.WordTokenizer(definition)
+    for array in (pa.array(texts, pa.string()), pa.array(["x", *texts], pa.string()).slice(1)):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_texts(array)] == [library_ids(library, t) for t in texts]
+    assert list(words.encode_texts(pa.array([], pa.string()))) == []
+
+
 def test_documents_round_trip_on_spark(spark, docs, no_docs, library, definition, rows):
     got = bpe.decode_documents(bpe.encode_documents(docs, definition), definition).collect()
     want = [(row[0], library.decode(library_ids(library, row[1]), skip_special_tokens=False)) for row in rows]
