@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +30,20 @@ from imageframe.llm import (
     toxicity,
     vectors,
 )
+from imageframe.llm.columns import plain_names
 from imageframe.session import fresh_dir
 from imageframe.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
-#: The secret of the surrogates when no other is configured.
+#: The setting that holds the secret of the surrogates.
 PSEUDONYM_KEY = "spark.imageframe.pseudonymKey"
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The configured secret, else a new one, with which surrogates differ in each run."""
+    return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16)
+
+
 def tokenizer_definition(name: str = TOKENIZER) -> str:
     """The JSON text of a tokenizer file; it is sent to the tasks, which need no access to the folder."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -73,9 +80,9 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced by surrogates."""
-    key = spark.conf.get(PSEUDONYM_KEY, "imageframe")
-    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), key)
+    """All documents with personal data replaced by surrogates; ``n_replaced`` takes the place of a column of that name."""
+    docs = read_table(spark, data_dir, "documents").drop("n_replaced")
+    return pseudonyms.pseudonymize(plain_names(docs, "text"), pseudonym_key(spark)).toDF(*docs.columns, "n_replaced")
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

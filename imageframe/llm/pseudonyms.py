@@ -3,8 +3,8 @@
 Each e-mail address, network address, card, phone and account number, secret
 and titled name gets a surrogate of its kind, made from a hash of a secret key
 and the value.  Names found with a title are also replaced where the same text
-repeats them without one; names that never have a title are not detected.  The same value has the same surrogate in every document, also
-where it is written differently (``+1 017 555`` and ``+1 (017) 555``, or ``Mr
+repeats them without one; names that never have a title are not detected.
+Initials become N.  The same value has the same surrogate in every document, also where it is written differently (``+1 017 555`` and ``+1 (017) 555``, or ``Mr
 Smith`` and ``Mr John Smith``), and surrogates keep the layout of numbers,
 valid card check digits, and the script and gender of names.
 
@@ -25,6 +25,13 @@ FEMALE = ("Mrs", "Ms", "Miss", "Lady", "Frau", "Señora", "Señorita", "Sra", "M
 EITHER = ("Mx", "Dr", "Doctor", "Prof", "Professor", "Doctora", "Docteur", "Доктор", "Профессор")
 TITLE = rf"(?:{'|'.join(MALE + FEMALE + EITHER)})\.?"
 NAME = r"\p{Lu}[\p{L}'-]+"
+INITIALS = r"(?:\p{Lu}\.)+"
+#: Small words between given names and surname.
+PARTICLE = "(?:von|vom|van|zu|zur|de|der|den|des|del|della|di|da|do|dos|das|du|la|las|le|los|el|al|bin|ibn|ben|ter|ten|af|av)"
+#: Up to two given names or initials, particles, and a name.
+FULL_NAME = rf"(?:(?:{NAME}|{INITIALS})\h{{1,2}}){{0,2}}(?:{PARTICLE}\h{{1,2}}){{0,3}}{NAME}"
+#: A full name falls into these: names, initials, and what stands between them.
+NAME_PARTS = rf"{NAME}|{INITIALS}|[^\p{{Lu}}]+"
 #: Country codes of one and two digits; all others have three.
 COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 HEX = "[0-9A-Fa-f]{1,4}"
@@ -41,18 +48,20 @@ PATTERNS = {
     # In pairs of digits, and without any gaps.
     r"|(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,2}(?:[ .-]\d{2}){3,4}|0\d(?:[ .-]\d{2}){4}|\+\d{8,15}|0[1-9]\d{8,9})(?![\d\p{L}-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"\b(?:{TITLE} )++{NAME}(?: {NAME})?",
+    "person": rf"\b(?:{TITLE}\s{{1,3}})++{FULL_NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 #: Whatever matches ANY also matches this, which is much quicker to rule out.
-HINT = rf"[0-9@=:]|{TITLE} "
+HINT = rf"[0-9@=:]|{TITLE}\s"
+#: The titles before a name.
+TITLES = rf"^(?:{TITLE}\s{{1,3}})*"
 NUMBERS = ("iban", "card", "phone", "ssn")
 PIECES = "array<struct<place:int,kind:string,value:string,surface:string>>"
 
 
 def _kind(found: Column) -> Column:
     """The kind of a string that matched ANY."""
-    kind = F.when(found.contains("@"), "email").when(found.rlike(rf"^{TITLE} "), "person")
+    kind = F.when(found.contains("@"), "email").when(found.rlike(rf"^{TITLE}\s"), "person")
     for name in ("iban", "ip", "ipv6", "ssn", "phone", "card"):
         # A string on its own has no neighbours, so its pattern must cover it all.
         kind = kind.when(found.rlike(f"^(?:{PATTERNS[name]})$"), name)
@@ -62,11 +71,11 @@ def _kind(found: Column) -> Column:
 def _names(text: Column) -> Column:
     """The names that follow titles in a text: all of them, and the given names of women and of men."""
     people = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
-    untitled = lambda person: F.split(F.regexp_replace(person, rf"^(?:{TITLE} )+", ""), " ")
-    given = lambda titles: F.transform(
-        F.filter(people, lambda p: p.rlike(rf"^(?:{TITLE} )*(?:{'|'.join(titles)})\.? ") & (F.size(untitled(p)) > 1)),
-        lambda p: untitled(p)[0],
-    )
+    untitled = lambda person: F.regexp_extract_all(F.regexp_replace(person, TITLES, ""), F.lit(NAME), F.lit(0))
+    given = lambda titles: F.flatten(F.transform(
+        F.filter(people, lambda p: p.rlike(rf"^(?:{TITLE}\s{{1,3}})*?(?:{'|'.join(titles)})\.?\s")),
+        lambda p: F.slice(untitled(p), 1, F.size(untitled(p)) - 1),
+    ))
     return F.struct(
         F.array_distinct(F.flatten(F.transform(people, untitled))).alias("all"),
         given(FEMALE).alias("female"),
@@ -85,23 +94,28 @@ def _pieces(text: Column, names: Column) -> Column:
     def replaced(found: Column, i: Column) -> Column:
         untitled = F.array_contains(names["all"], found)
         kind = F.when(untitled, "person").otherwise(_kind(found))
-        title = F.when(untitled, "").otherwise(F.regexp_extract(found, rf"^(?:{TITLE} )*", 0))
-        words = F.split(F.substring(found, F.length(title) + 1, F.length(found)), " ")
-        # A given name has one gender in a text, whatever title it has.
-        gender = F.when(F.array_contains(names["female"], words[0]), "given_female").otherwise("given_male")
-        is_given = untitled & (F.array_contains(names["female"], found) | F.array_contains(names["male"], found))
+        title = F.when(untitled, "").otherwise(F.regexp_extract(found, TITLES, 0))
+        parts = F.regexp_extract_all(F.substring(found, F.length(title) + 1, F.length(found)), F.lit(NAME_PARTS), F.lit(0))
+        several = F.size(F.filter(parts, lambda part: part.rlike(f"^{NAME}$"))) > 1
 
         def piece(j, kind, surface):
             value = F.when(kind.isin(*NUMBERS), F.upper(F.regexp_replace(surface, r"[^A-Za-z0-9]", "")))
             value = value.when(kind == "secret", surface).otherwise(F.lower(surface))
-            return F.struct((i * 8 + j).cast("int").alias("place"), kind.alias("kind"), value.alias("value"), surface.alias("surface"))
+            return F.struct((i * 16 + j).cast("int").alias("place"), kind.alias("kind"), value.alias("value"), surface.alias("surface"))
 
-        text_piece = lambda j, s: F.struct((i * 8 + j).cast("int").alias("place"), F.lit(None).cast("string").alias("kind"),
+        text_piece = lambda j, s: F.struct((i * 16 + j).cast("int").alias("place"), F.lit(None).cast("string").alias("kind"),
                                            F.lit(None).cast("string").alias("value"), s.alias("surface"))
-        person = F.when(
-            F.size(words) > 1,
-            F.array(text_piece(1, title), piece(2, gender, words[0]), text_piece(3, F.lit(" ")), piece(4, F.lit("surname"), F.get(words, 1))),
-        ).otherwise(F.array(text_piece(1, title), piece(2, F.when(is_given, gender).otherwise("surname"), words[0])))
+
+        def name_piece(part, j):
+            # A given name has one gender in a text, whatever title it has.
+            gender = F.when(F.array_contains(names["female"], part), "given_female").otherwise("given_male")
+            is_given = untitled & (F.array_contains(names["female"], part) | F.array_contains(names["male"], part))
+            is_given = is_given | (several & (j < F.size(parts) - 1))
+            hidden = F.when(part.rlike(f"^{INITIALS}$"), F.regexp_replace(part, r"\p{Lu}", "N")).otherwise(part)
+            named = piece(j + 2, F.when(is_given, gender).otherwise("surname"), part)
+            return F.when(part.rlike(f"^{NAME}$"), named).otherwise(text_piece(j + 2, hidden))
+
+        person = F.concat(F.array(text_piece(1, title)), F.transform(parts, name_piece))
         # A phone number's country code stays.
         code = F.when(kind == "phone", F.regexp_extract(found, rf"^(?:\+(?:\d{{1,3}}(?=[ .(-])|{COUNTRY}|\d{{3}})[ .-]?(?:\(0\) ?)?)?", 0)).otherwise("")
         number = F.substring(found, F.length(code) + 1, F.length(found))
@@ -110,7 +124,7 @@ def _pieces(text: Column, names: Column) -> Column:
     nothing = F.lit(None).cast("string")
     kept = F.transform(
         F.split(text, pattern, -1),
-        lambda gap, i: F.struct((i * 8).cast("int").alias("place"), nothing.alias("kind"), nothing.alias("value"), gap.alias("surface")),
+        lambda gap, i: F.struct((i * 16).cast("int").alias("place"), nothing.alias("kind"), nothing.alias("value"), gap.alias("surface")),
     )
     return F.concat(kept, F.flatten(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), replaced)))
 
@@ -133,7 +147,9 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
         return F.array_join(F.transform(characters, draw), "")
 
     letters = "abcdefghijklmnopqrstuvwxyz"
-    plain = redrawn(letters, letters.upper())
+    # Where a layout has hardly any values left, later attempts add digits.
+    more = F.transform(F.sequence(F.lit(0), F.greatest(attempt - 8, F.lit(0))), lambda i: F.when(i > 0, pick("0123456789", i + 50)).otherwise(""))
+    plain = F.concat(redrawn(letters, letters.upper()), F.array_join(more, ""))
 
     def luhn(digits: Column) -> Column:
         doubled = lambda c, i: F.when(i % 2 == 1, F.expr("0") + F.floor(c.cast("int") * 2 / 10) + c.cast("int") * 2 % 10).otherwise(c.cast("int"))
@@ -144,12 +160,17 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
     check = ((10 - luhn(F.concat(body, F.lit("0")))) % 10).cast("string")
     card = F.when(luhn(value) == 0, F.concat(body, check)).otherwise(plain)
 
-    syllables = lambda consonants, vowels, n: F.concat(*(pick(x, F.lit(2 * i + j)) for i in range(n) for j, x in enumerate((consonants, vowels))))
-    latin, cyrillic = ("bdfgklmnprstv", "aeiou"), ("бвгдклмнпрст", "аеиоу")
-    endings = {"given_male": ("n", "н"), "given_female": ("na", "на"), "surname": ("s", "в")}
-    name = lambda script, at: F.when(kind == "surname", F.concat(syllables(*script, 4), F.lit(endings["surname"][at]))).when(
-        kind == "given_female", F.concat(syllables(*script, 3), F.lit(endings["given_female"][at]))
-    ).otherwise(F.concat(syllables(*script, 3), F.lit(endings["given_male"][at])))
+    def name(consonants: str, vowels: str, male: str, female: str, surname: str) -> Column:
+        """Syllables and an ending; one syllable more for each attempt, so that there are always names left."""
+        draw = lambda i: F.concat(pick(consonants, 2 * i), pick(vowels, 2 * i + 1))
+        ending = F.when(kind == "surname", surname).when(kind == "given_female", female).otherwise(male)
+        size = F.when(kind == "surname", 4).otherwise(3) + attempt
+        return F.concat(F.array_join(F.transform(F.sequence(F.lit(1), size), draw), ""), ending)
+
+    names = F.when(value.rlike(r"\p{IsCyrillic}"), name("бвгдклмнпрст", "аеиоу", "н", "на", "в"))
+    names = names.when(value.rlike(r"\p{IsGreek}"), name("βγδζκλμνπρστ", "αειου", "ν", "να", "ς"))
+    names = names.when(value.rlike(r"\p{IsArmenian}"), name("բգդզկլմնպրստ", "աեիոու", "ն", "նա", "յան"))
+    names = names.otherwise(name("bdfgklmnprstv", "aeiou", "n", "na", "s"))
 
     octet = lambda i: (number(F.lit(i)) % 254 + 1).cast("string")
     host = F.concat(*(pick(letters, F.lit(40 + i)) for i in range(8)), F.lit(".example.com"))
@@ -159,7 +180,7 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
         .when(kind == "ipv6", F.concat(F.lit("2001:db8"), *(x for i in range(6) for x in (F.lit(":"), *(pick("123456789abcdef", F.lit(4 * i + j)) for j in range(4))))))
         .when(kind == "card", card)
         .when(kind == "iban", F.concat(F.substring(value, 1, 2), F.substring(plain, F.lit(3), F.length(value))))
-        .when(kind.isin("given_male", "given_female", "surname"), F.when(value.rlike(r"\p{IsCyrillic}"), name(cyrillic, 1)).otherwise(name(latin, 0)))
+        .when(kind.isin("given_male", "given_female", "surname"), names)
         .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), redrawn("abcdef", "ABCDEF"))
         .otherwise(plain)
     )
@@ -196,7 +217,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 def _as_written(surface: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the layout of the text it replaces."""
     gaps = F.split(surface, "[A-Za-z0-9]", -1)
-    laid_out = F.array_join(F.zip_with(gaps, F.split(surrogate, ""), lambda gap, c: F.concat(gap, F.coalesce(c, F.lit("")))), "")
+    laid_out = F.array_join(F.zip_with(gaps, F.split(surrogate, ""), lambda gap, c: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(c, F.lit("")))), "")
     names = F.when(surface == F.upper(surface), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return F.when(kind.isin(*NUMBERS), laid_out).when(kind.isin("given_male", "given_female", "surname"), names).otherwise(surrogate)
 

@@ -78,6 +78,35 @@ def test_further_layouts_are_replaced(spark):
     assert got[5] == texts[5]
 
 
+def test_all_layouts_of_names_are_replaced(spark):
+    # Made-up persons.
+    texts = [
+        "Dr. J. Smith and Mr  Jones met Mrs\nBaker", "Herr von Braun, Mrs de Souza and Prof. Ludwig A. van der Berg spoke",
+        "Mr John Paul Smith left; Paul and Smith stayed", "Ask Dr Γιώργος Παπάς or Mrs Անի Սարյան", "Miss O'Neil-Lee and Mr McDonald", None, "",
+    ]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, names string")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, "secret").collect()}
+    w = r"([^\W\d_]+)"
+    first = re.fullmatch(rf"Dr\. N\. {w} and Mr  {w} met Mrs\n{w}", got[0]).groups()
+    assert not {"Smith", "Jones", "Baker"} & set(first)
+    second = re.fullmatch(rf"Herr von {w}, Mrs de {w} and Prof\. {w} N\. van der {w} spoke", got[1]).groups()
+    assert not {"Braun", "Souza", "Ludwig", "Berg"} & set(second)
+    third = re.fullmatch(rf"Mr {w} {w} {w} left; {w} and {w} stayed", got[2]).groups()
+    assert third[1:3] == third[3:] and third[2] == first[0] and not {"John", "Paul", "Smith"} & set(third)
+    greek = re.fullmatch(r"Ask Dr ([Α-Ω][α-ως]+) ([Α-Ω][α-ως]+) or Mrs ([Ա-Ֆ][ա-և]+) ([Ա-Ֆ][ա-և]+)", got[3]).groups()
+    assert not set(greek) & set(texts[3].split())
+    assert re.fullmatch(rf"Miss {w} and Mr {w}", got[4]) and "Neil" not in got[4] and "Donald" not in got[4]
+    assert (got[5], got[6]) == (None, "")
+    assert pseudonyms.pseudonymize(docs.limit(0), "secret").count() == 0
+
+
+def test_surrogates_grow_when_short_ones_are_used_up(spark):
+    # All values of one and two digits: no number of that length is left for a surrogate.
+    values = [("ssn", f"{i:0{n}d}") for n in (1, 2) for i in range(10**n)]
+    table = pseudonyms.assign_surrogates(spark.createDataFrame(values, "kind string, value string"), "k").collect()
+    assert len({r.surrogate for r in table}) == len(values) and not {r.surrogate for r in table} & {v for _, v in values}
+
+
 def test_texts_without_private_values_stay(replaced):
     kept = {t for _, t, n in replaced if n == 0}
     assert kept == {None, "", PRIVATE[5][1], "Nothing private: a@b"}
