@@ -37,6 +37,14 @@ def test_encoders_and_decoder_equal_the_library(library, definition, rows):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_classed_as_in_the_library(library, definition):
+    """Characters of all ages, as letters, numerals and others are cut in different places."""
+    own = bpe.BytePairEncoder(definition)
+    texts = [f"b{c}{c}1 {c}'s A{c}" for c in map(chr, [*range(1, 0xD800), *range(0xE000, 0x20000)])]
+    for text, wanted in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == wanted.ids, ascii(text)
+
+
 def test_texts_encoded_together_equal_the_library(library, definition, rows):
     import pyarrow as pa
 
