@@ -13,11 +13,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imageframe.functions import kernels as K
-from imageframe.sources.images import is_decodable
+from imageframe.sources.images import IMAGE_ROOT_URI, is_decodable, link_manifest, relative_path
 
 #: Rows handled per output Arrow batch; bounds the memory of one image slice.
 SLICE_ROWS = 256
@@ -44,7 +44,7 @@ def decodable_images(files: DataFrame, *more: str) -> DataFrame:
 
 
 def _images(batch: pa.RecordBatch):
-    """Yield (file_id, gray image) for each row of a flattened image batch."""
+    """Yield (file_id, gray image) for each row of a flattened image batch; no image where there are no pixels."""
     ids = batch.column("file_id").to_numpy()
     hs = batch.column("h").to_numpy()
     ws = batch.column("w").to_numpy()
@@ -52,7 +52,7 @@ def _images(batch: pa.RecordBatch):
     values, offsets = K.binary_values(batch.column("data"))
     for i in range(batch.num_rows):
         raw = values[offsets[i] : offsets[i + 1]]
-        yield ids[i], K.to_gray(raw, int(hs[i]), int(ws[i]), int(cs[i]))
+        yield ids[i], K.to_gray(raw, int(hs[i]), int(ws[i]), int(cs[i])) if len(raw) else None
 
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,12 +118,15 @@ def _resize_batches(batches, crop: int | None, height: int, width: int, as_bytes
     for batch in _sliced(batches):
         ids, rows = [], []
         for fid, img in _images(batch):
+            if img is None:
+                rows.append(None)
+                continue
             if crop is not None:
                 img = K.center_crop(img, crop)
             ids.append(fid)
             rows.append(K.resize_cubic(img, height, width).reshape(-1))
         if as_bytes:
-            col = pa.array([r.astype(np.uint8).tobytes() for r in rows], pa.binary())
+            col = pa.array([None if r is None else r.astype(np.uint8).tobytes() for r in rows], pa.binary())
             kept = [name for name in batch.schema.names if name not in IMAGE_COLUMNS]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), col], [*kept, "pix"])
         else:
@@ -142,11 +145,33 @@ def bicubic_resize_images(files: DataFrame, height: int = 32, width: int = 32) -
 
 def prepared_pixels(files: DataFrame, crop: int, size: int = 32, more: Sequence[str] = ()) -> DataFrame:
     """Gray, center-cropped and resized 8-bit images as ``file_id``, the columns in ``more`` and ``pix`` (size*size bytes)."""
-    images = decodable_images(files, *more)
+    return _as_pixels(decodable_images(files, *more), crop, size)
+
+
+def _as_pixels(images: DataFrame, crop: int, size: int) -> DataFrame:
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in images.drop(*IMAGE_COLUMNS).schema]
     return images.mapInArrow(lambda it: _resize_batches(it, crop, size, size, True), ", ".join([*kept, "pix binary"]))
 
 
+def prepared_files(
+    files: DataFrame, crop: int, *more: Column, size: int = 32, root_uri: str = IMAGE_ROOT_URI
+) -> DataFrame:
+    """Catalog and prepared images in one pass: ``file_id, path, decodable``, ``more`` and ``pix`` of every file.
+
+    ``pix`` is null for undecodable files.  As the rest of a job needs only
+    this table, it reads the full-size pixels once.
+    """
+    img, ok = F.col("image"), is_decodable(F.col("image"))
+    shape = (F.when(ok, img[field]).otherwise(0).alias(name) for field, name in (("height", "h"), ("width", "w"), ("nChannels", "c")))
+    return _as_pixels(
+        files.select(
+            "file_id", relative_path(img.origin, root_uri).alias("path"), ok.alias("decodable"), *more,
+            *shape, F.when(ok, img.data).alias("data"),
+        ),
+        crop, size,
+    )
+
+
 def _layout_batches(batches):
     for batch in _sliced(batches):
         ids = batch.column("file_id").to_numpy()
@@ -197,35 +222,33 @@ def scale_pixels(df: DataFrame, size: int = 32, divisor: float = 255.0) -> DataF
     return df.mapInArrow(lambda it: _scale_batches(it, divisor, size * size), schema)
 
 
-def sample_pixels(link: DataFrame, files: DataFrame, crop: int, size: int = 32) -> DataFrame:
-    """Linked manifest rows with status ``ok`` and their prepared 8-bit image as ``pix`` bytes."""
-    ok = link.filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id")
-    return ok.join(prepared_pixels(files, crop, size), "file_id", "inner").select(
-        "line_id", "split", "label", "file_id", "pix"
-    )
+def sample_pixels(
+    manifest: DataFrame, files: DataFrame, crop: int, size: int = 32, root_uri: str = IMAGE_ROOT_URI
+) -> DataFrame:
+    """Clean manifest rows whose image can be decoded, with that image as 8-bit ``pix``.
+
+    Columns ``line_id, split, label, file_id, pix``.  Each file is read and
+    decoded once however many manifest rows name it, and only prepared images
+    are shuffled; repeats of a manifest line keep their own rows.
+    """
+    linked = link_manifest(manifest, prepared_files(files, crop, size=size, root_uri=root_uri), "pix")
+    return linked.filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id", "pix")
+
+
+def as_samples(pixels: DataFrame, size: int = 32, divisor: float = 255.0) -> DataFrame:
+    """``pixels`` with ``shape`` and ``data``, the gray values row-major divided by ``divisor``, in place of ``pix``."""
+    return scale_pixels(pixels, size, divisor).withColumn("shape", F.array(F.lit(1), F.lit(size), F.lit(size)))
 
 
 def build_samples(
-    link: DataFrame, files: DataFrame, crop: int, size: int = 32, divisor: float = 255.0
+    manifest: DataFrame, files: DataFrame, crop: int, size: int = 32, root_uri: str = IMAGE_ROOT_URI
 ) -> DataFrame:
-    """Model-ready samples: one row per linked manifest row with status ``ok``.
+    """Model-ready samples: one row per clean manifest row whose image can be decoded.
 
     Columns ``line_id, split, label, file_id, shape, data``: ``data`` holds the
     ``size*size`` gray values row-major, cropped with ``crop``, resized, rounded
-    once and divided by ``divisor``.  Each file is decoded once however many
-    manifest rows name it; repeats of a manifest line keep their own rows.
+    once and scaled to [0, 1].
     """
-    ok = link.filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id")
-    pixels = prepared_pixels(files, crop, size)
-    joined = ok.join(pixels, "file_id", "inner").select(
-        "line_id", "split", "label", "file_id", "pix"
-    )
-    scaled = scale_pixels(joined, size, divisor)
-    return scaled.select(
-        "line_id",
-        "split",
-        "label",
-        "file_id",
-        F.array(F.lit(1), F.lit(size), F.lit(size)).alias("shape"),
-        "data",
+    return as_samples(sample_pixels(manifest, files, crop, size, root_uri), size).select(
+        "line_id", "split", "label", "file_id", "shape", "data"
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,6 +58,26 @@ def positional_rank(
     )
 
 
+def value_rank(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "rank", bucket_rows: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Zero-based position of each row within its ``by`` group, in ascending ``order``, nulls last.
+
+    The first column of ``order`` is a number.  Buckets end at its approximate
+    quantiles, so they are about equally large however the numbers lie, also
+    if they are hashes.
+    """
+    buckets = math.ceil(df.count() / bucket_rows)
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(order[0], shares, 0.1 / buckets))) if shares else []
+    cut = Bucketizer(
+        splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol=order[0], outputCol="__range", handleInvalid="keep"
+    )
+    columns = [F.col(c).asc_nulls_last() for c in order]
+    bucket = F.coalesce("__range", F.lit(math.inf))
+    return positional_rank(cut.transform(df), by, columns, bucket, out).drop("__range")
+
+
 def hash_rank(
     df: DataFrame, key: str, seed: int, tag: str, n_rows: int, by: Sequence[str] = (), out: str = "rank",
     key_prefix: Sequence = (),

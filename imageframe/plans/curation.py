@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.operators.curation import class_distances, near_copies, with_prints
-from imageframe.operators.prepare import prepared_pixels, sample_pixels
-from imageframe.plans.ingest import HELD_OUT, N_CLASSES, load_link
+from imageframe.operators.prepare import prepared_files, sample_pixels
+from imageframe.plans.dataset import named_images
+from imageframe.plans.ingest import HELD_OUT, N_CLASSES
 from imageframe.session import fresh_dir
-from imageframe.sources.tables import read_table, write_table
+from imageframe.sources.images import link_manifest
+from imageframe.sources.tables import write_table
 
 CROP = 256
 
@@ -21,7 +23,7 @@ def near_copy_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     and the nearest one.  Writes the train rows that copy no held-out image.
     """
     out = fresh_dir(spark, "near-copies")
-    samples = sample_pixels(load_link(spark, data_dir), read_table(spark, data_dir, "image_files"), CROP)
+    samples = sample_pixels(*named_images(spark, data_dir), CROP)
     write_table(with_prints(samples), f"{out}/prints")
     rows = spark.read.parquet(f"{out}/prints").select("line_id", "split", "label", "file_id", "print")
     held_out, train = rows.filter(F.col("split").isin(*HELD_OUT)), rows.filter(F.col("split") == "train")
@@ -37,11 +39,14 @@ def wrong_label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     Brightness and contrast don't count.  Each file counts once in a class,
     and never in the mean it is compared with.
     """
-    link = load_link(spark, data_dir).filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id")
+    out = fresh_dir(spark, "wrong-labels")
+    manifest, files = named_images(spark, data_dir)
+    images = prepared_files(files, CROP)
+    images = spark.read.schema(images.schema).parquet(write_table(images, f"{out}/images"))
+    link = link_manifest(manifest, images).filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id")
     labels = link.groupBy("file_id").agg(F.collect_set("label").alias("labels"))
-    pixels = prepared_pixels(read_table(spark, data_dir, "image_files"), CROP)
-    files = labels.join(pixels, "file_id")
-    files = spark.read.schema(files.schema).parquet(write_table(files, fresh_dir(spark, "labelled-files")))
+    files = labels.join(images.select("file_id", "pix"), "file_id")
+    files = spark.read.schema(files.schema).parquet(write_table(files, f"{out}/labelled"))
     rows = link.join(class_distances(files, N_CLASSES), "file_id")
     nearest = F.array_min(F.filter("distances", lambda x: ~F.isnan(x)))
     rows = rows.withColumn("distance", nearest).withColumn("label_distance", F.get("distances", "label"))

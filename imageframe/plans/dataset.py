@@ -1,8 +1,8 @@
 """Image preparation jobs and the model-ready sample table.
 
 The sample table (``line_id, split, label, file_id, shape, data``) is the
-input of feature, scoring and training jobs.  It is built from the linked
-manifest (status ``ok``) and the image listing: each file is decoded,
+input of feature, scoring and training jobs.  It is built from the clean
+manifest and the image listing: each file is decoded,
 converted to gray, center-cropped, resized to 32x32 by cubic convolution,
 rounded once, clamped and scaled to [0, 1].
 """
@@ -11,18 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.operators import prepare
-from imageframe.plans.ingest import load_link
+from imageframe.plans.ingest import load_clean_manifest
 from imageframe.session import fresh_dir
-from imageframe.sources.images import image_catalog, link_manifest
+from imageframe.sources.images import is_decodable, link_manifest, named_files, relative_path
 from imageframe.sources.manifest import clean_manifest
 from imageframe.sources.snapshots import commit_snapshot, latest_snapshot
 from imageframe.sources.tables import read_table, write_table
 
 SAMPLE_COLUMNS = ["line_id", "split", "label", "file_id", "shape", "data"]
+SAMPLE_SCHEMA = "line_id bigint, label int, file_id bigint, shape array<int>, data array<double>, digest string, split string"
 
 
 def gray_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +52,44 @@ def channel_layout_convert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_table(spark: SparkSession, data_dir: str, crop: int, splits: Sequence[str] | None = None) -> DataFrame:
-    """Model-ready samples with the given center crop (not written).
+    """Model-ready samples with the given center crop (not written), of all or some splits."""
+    return prepare.build_samples(*named_images(spark, data_dir, splits), crop)
 
-    With ``splits``, only the files that those splits name are decoded.
-    """
-    files, link = read_table(spark, data_dir, "image_files"), load_link(spark, data_dir)
+
+def named_images(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The clean manifest, of all or some splits, and the files to decode for it."""
+    manifest, files = load_clean_manifest(spark, data_dir), read_table(spark, data_dir, "image_files")
     if splits:
-        link = link.filter(F.col("split").isin(*splits))
-        files = files.join(link.select("file_id").distinct(), "file_id", "left_semi")
-    return prepare.build_samples(link, files, crop)
+        manifest = manifest.filter(F.col("split").isin(*splits))
+        files = named_files(files, manifest)
+    return manifest, files
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, fresh_dir(spark, label)))
+
+
+def _digest(crop: int) -> Column:
+    """What a prepared image was made from: the crop, and the shape and pixels of the file."""
+    img = F.col("image")
+    return F.concat_ws(":", F.lit(crop), img.height, img.width, img.nChannels, F.sha2(img.data, 256)).alias("digest")
+
+
+def _commit(samples: DataFrame, linked: DataFrame, out_dir: str) -> DataFrame:
+    spark = samples.sparkSession
+    unusable = linked.filter(F.col("status") != "ok").select("line_id", "split", "path", "label", "file_id", "status")
+    commit_snapshot(spark, unusable, f"{out_dir}/sample_quarantine")
+    commit_snapshot(spark, samples.select(*SAMPLE_COLUMNS, "digest"), f"{out_dir}/samples", partition_by=["split"])
+    return read_samples(spark, out_dir)
+
+
+def read_samples(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The sample table of a dataset folder as last committed, or None before that."""
+    samples = latest_snapshot(spark, f"{out_dir}/samples", SAMPLE_SCHEMA)
+    return None if samples is None else samples.select(*SAMPLE_COLUMNS)
 
 
 def build_dataset(
@@ -67,71 +97,55 @@ def build_dataset(
 ) -> DataFrame:
     """Write the sample table partitioned by split, and the quarantine of unusable rows.
 
-    The quarantine holds linked manifest rows whose image is missing or
-    undecodable.  Both outputs are overwritten, so a rerun after a stop
-    replaces any partial output.  Returns the sample table read back.
+    The quarantine holds manifest rows whose image is missing or undecodable.
+    Both are committed as new snapshots under ``out_dir`` (see
+    ``imageframe.sources.snapshots``), so a rerun replaces what an earlier or
+    stopped run left there.  Full-size pixels are read once.  Returns the
+    sample table read back.
     """
-    link = link_manifest(clean_manifest(lines), image_catalog(files))
-    samples = prepare.build_samples(link, files, crop)
-    write_table(samples, f"{out_dir}/samples", partition_by=["split"])
-    write_table(link.filter(F.col("status") != "ok"), f"{out_dir}/sample_quarantine")
-    return spark.read.parquet(f"{out_dir}/samples").select(*SAMPLE_COLUMNS)
+    images = _written(prepare.prepared_files(files, crop, _digest(crop)), "prepared-images")
+    linked = link_manifest(clean_manifest(lines), images, "digest", "pix")
+    usable = linked.filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id", "digest", "pix")
+    return _commit(prepare.as_samples(usable), linked, out_dir)
 
 
-def dataset_build_crop64(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sample table with a 64 center crop."""
-    lines = read_table(spark, data_dir, "manifest_lines")
-    files = read_table(spark, data_dir, "image_files")
-    return build_dataset(spark, lines, files, 64, fresh_dir(spark, "samples-crop64"))
+def _build(spark: SparkSession, data_dir: str, crop: int, out_dir: str | None) -> DataFrame:
+    lines, files = (read_table(spark, data_dir, name) for name in ("manifest_lines", "image_files"))
+    return build_dataset(spark, lines, files, crop, out_dir or fresh_dir(spark, f"samples-crop{crop}"))
 
 
-def dataset_build_crop256(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sample table with a 256 center crop (smaller images keep their extent)."""
-    lines = read_table(spark, data_dir, "manifest_lines")
-    files = read_table(spark, data_dir, "image_files")
-    return build_dataset(spark, lines, files, 256, fresh_dir(spark, "samples-crop256"))
+def dataset_build_crop64(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the sample table with a 64 center crop, in ``out_dir`` or a new folder."""
+    return _build(spark, data_dir, 64, out_dir)
+
+
+def dataset_build_crop256(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the sample table with a 256 center crop (smaller images keep their extent), in ``out_dir`` or a new folder."""
+    return _build(spark, data_dir, 256, out_dir)
 
 
 def refresh_samples(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, table_dir: str, crop: int = 64
+    spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str, crop: int = 64
 ) -> DataFrame:
-    """Bring a sample table at ``table_dir`` up to date with the current inputs.
-
-    The table is a series of committed snapshots (see
-    ``imageframe.sources.snapshots``).  Rows are merged by ``line_id``: rows
-    whose manifest line and file are unchanged are carried over without
-    decoding their image again; changed and new rows are rebuilt; rows no
-    longer linked with status ``ok`` are dropped.  The result is committed
-    as a new snapshot only after it is fully written, so a stop midway leaves
-    the previous snapshot in force and a rerun gives the same content.
+    """Bring the dataset that ``build_dataset`` wrote to ``out_dir`` up to date with the current inputs.
+
+    Rows are merged by ``line_id``.  Where the named image has the same shape
+    and pixels as before, its prepared image is carried over; only files that
+    are new or changed are decoded.  Rows that no longer name a decodable
+    image are dropped.  The result becomes visible only when fully written, so
+    a stop midway changes nothing and a rerun gives the same content.
     """
-    link = link_manifest(clean_manifest(lines), image_catalog(files))
-    ok = link.filter(F.col("status") == "ok").select("line_id", "split", "label", "file_id")
-    previous = latest_snapshot(spark, table_dir)
+    previous = latest_snapshot(spark, f"{out_dir}/samples", SAMPLE_SCHEMA)
     if previous is None:
-        merged = prepare.build_samples(link, files, crop)
-    else:
-        # A carried-over row must name the same file with the same split and label,
-        # and the file's bytes must be unchanged (compared by a content hash).
-        digests = files.select("file_id", F.sha2(F.col("image.data"), 256).alias("digest"))
-        current = ok.join(digests, "file_id", "left")
-        prev = previous.select(
-            *[F.col(c).alias(f"p_{c}") for c in SAMPLE_COLUMNS], F.col("digest").alias("p_digest")
-        )
-        paired = current.join(prev, current["line_id"] == prev["p_line_id"], "left")
-        same = (
-            (F.col("p_line_id").isNotNull())
-            & (F.col("p_split") == F.col("split"))
-            & (F.col("p_label") == F.col("label"))
-            & (F.col("p_file_id") == F.col("file_id"))
-            & F.col("p_digest").eqNullSafe(F.col("digest"))
-        )
-        kept = paired.filter(same).select(*[F.col(f"p_{c}").alias(c) for c in SAMPLE_COLUMNS])
-        changed_ids = paired.filter(~same).select("line_id")
-        rebuilt_link = link.join(changed_ids, "line_id", "left_semi")
-        rebuilt = prepare.build_samples(rebuilt_link, files, crop)
-        merged = kept.unionByName(rebuilt)
-    digests = files.select("file_id", F.sha2(F.col("image.data"), 256).alias("digest"))
-    with_digest = merged.join(digests, "file_id", "left").select(*SAMPLE_COLUMNS, "digest")
-    commit_snapshot(spark, with_digest, table_dir, partition_by=["split"])
-    return latest_snapshot(spark, table_dir).select(*SAMPLE_COLUMNS)
+        return build_dataset(spark, lines, files, crop, out_dir)
+    img = F.col("image")
+    catalog = files.select("file_id", relative_path(img.origin).alias("path"), is_decodable(img).alias("decodable"), _digest(crop))
+    linked = link_manifest(clean_manifest(lines), _written(catalog, "image-digests"), "digest")
+    usable = linked.filter(F.col("status") == "ok").drop("status")
+    same = ["line_id", "digest"]
+    known = previous.select(*same, "shape", "data").dropDuplicates(same)
+    new = _written(usable.join(known, same, "left_anti"), "new-samples")
+    pixels = prepare.prepared_files(named_files(files, new), crop, _digest(crop)).select("path", "digest", "pix")
+    rebuilt = new.join(pixels.dropDuplicates(["path", "digest"]), ["path", "digest"]).drop("path")
+    merged = usable.drop("path").join(known, same).unionByName(prepare.as_samples(rebuilt))
+    return _commit(merged, linked, out_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from imageframe.session import fresh_dir
 from imageframe.sources.images import image_catalog, link_manifest
 from imageframe.sources.manifest import N_CLASSES, clean_manifest, quarantined_lines
+from imageframe.sources.snapshots import commit_snapshot, latest_snapshot
 from imageframe.sources.tables import read_table, write_table
 
 SPLITS = ("train", "val", "test")
@@ -136,18 +137,23 @@ def ingest_manifest(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the clean manifest and the quarantine of rejected lines under ``out_dir``.
 
-    Both are written with overwrite, so a rerun replaces them.  Returns the
-    two tables read back.
+    Both are committed as new snapshots, so a rerun replaces them.  Returns
+    the two tables read back.
     """
-    clean_path = write_table(clean_manifest(lines), f"{out_dir}/manifest")
-    bad_path = write_table(quarantined_lines(lines), f"{out_dir}/manifest_quarantine")
-    return spark.read.parquet(clean_path), spark.read.parquet(bad_path)
+    tables = {"manifest": clean_manifest(lines), "manifest_quarantine": quarantined_lines(lines)}
+    for name, table in tables.items():
+        commit_snapshot(spark, table, f"{out_dir}/{name}")
+    clean, rejected = (latest_snapshot(spark, f"{out_dir}/{name}") for name in tables)
+    return clean, rejected
 
 
-def manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every manifest line, write the clean table and the quarantine; return the clean rows."""
+def manifest_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every manifest line, write the clean table and the quarantine; return the clean rows.
+
+    The tables go to ``out_dir``, where a rerun replaces them, or to a new folder.
+    """
     lines = read_table(spark, data_dir, "manifest_lines")
-    clean, _ = ingest_manifest(spark, lines, fresh_dir(spark, "manifest-ingest"))
+    clean, _ = ingest_manifest(spark, lines, out_dir or fresh_dir(spark, "manifest-ingest"))
     return clean
 
 

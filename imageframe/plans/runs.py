@@ -329,8 +329,7 @@ def export_loss_curves(spark: SparkSession, steps: DataFrame, runs: DataFrame, o
         lines.repartition("run_id")
         .sortWithinPartitions("run_id", "line_no")
         .select("run_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("run_id")
+        .write.partitionBy("run_id")
         .text(f"{out_dir}/files")
     )
     return lines

@@ -25,7 +25,7 @@ def train_samples(spark: SparkSession, data_dir: str, crop: int = 64) -> DataFra
     """The train rows of the sample table, written once so every step reads them back."""
     samples = sample_table(spark, data_dir, crop, ["train"])
     path = fresh_dir(spark, f"train-samples-{crop}")
-    samples.select("line_id", "label", "data").write.mode("overwrite").parquet(path)
+    samples.select("line_id", "label", "data").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 #: URI prefix of the image folder; paths in manifests are relative to it.
 IMAGE_ROOT_URI = "file:///mnt/imgset/"
 
+#: Most paths that are sent to every executor, some 10 MB.
+MOST_PATHS = 100_000
+
 
 def read_image_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Scan a folder with Spark's image source, keeping undecodable files as flagged rows.
@@ -72,16 +75,28 @@ def image_catalog(files: DataFrame, root_uri: str = IMAGE_ROOT_URI) -> DataFrame
     )
 
 
-def link_manifest(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
+def named_files(files: DataFrame, manifest: DataFrame, root_uri: str = IMAGE_ROOT_URI) -> DataFrame:
+    """The files that ``manifest`` names, to save decoding others; all files if it names very many.
+
+    The named paths go to every executor, so that no pixels are shuffled.
+    Beyond ``MOST_PATHS`` they could be too large for that.
+    """
+    paths = manifest.select(F.col("path").alias("_named")).distinct()
+    if paths.limit(MOST_PATHS + 1).count() > MOST_PATHS:
+        return files
+    return files.join(F.broadcast(paths), relative_path(F.col("image.origin"), root_uri) == F.col("_named"), "left_semi")
+
+
+def link_manifest(manifest: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
     """Attach to each clean manifest row the file it names (exact, case-sensitive path match).
 
     ``status`` is ``ok``, ``undecodable`` or ``missing``.  Paths are unique
     among files, so the left join keeps one row per manifest row; repeated
-    manifest lines keep their own ``line_id``.  The catalog side is narrow
-    (id, path, flag), so the shuffle moves no pixels.
+    manifest lines keep their own ``line_id``.  Of the catalog only id, path,
+    flag and the columns in ``more`` are shuffled.
     """
     files = catalog.filter(F.col("path").isNotNull()).select(
-        F.col("path").alias("_file_path"), "file_id", "decodable"
+        F.col("path").alias("_file_path"), "file_id", "decodable", *more
     )
     joined = manifest.join(files, manifest["path"] == files["_file_path"], "left")
     status = (
@@ -90,5 +105,5 @@ def link_manifest(manifest: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(F.lit("undecodable"))
     )
     return joined.select(
-        "line_id", "split", "path", "label", "file_id", status.alias("status")
+        "line_id", "split", "path", "label", "file_id", status.alias("status"), *more
     )

@@ -157,13 +157,11 @@ def network_rows(net: Network) -> list[tuple]:
 
 
 def save_model(spark: SparkSession, rows: DataFrame, path: str, preset: str) -> str:
-    """Write parameter rows as Parquet with the layer list as JSON beside them."""
-    rows.select("layer", "name", "shape", "data").write.mode("overwrite").parquet(f"{path}/params")
+    """Write parameter rows as Parquet, with the layer list as JSON beside them, to the new folder ``path``."""
+    rows.select("layer", "name", "shape", "data").write.parquet(f"{path}/params")
     layers = [{"layer": layer_of(n), "name": n} for n in PARAM_NAMES]
     doc = json.dumps({"preset": preset, "layers": layers})
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/layers"
-    )
+    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.text(f"{path}/layers")
     return path
 
 

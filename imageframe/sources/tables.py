@@ -18,13 +18,12 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` to ``path``, replacing earlier output there (a rerun never appends).
+    """Write ``df`` to the new folder ``path`` and return it; an existing one is an error.
 
-    Spark's file committer stages task output and moves it into place only at
-    job commit, so a stopped job leaves the previous content or nothing, and a
-    rerun replaces it.
+    Tables that are written again and again are kept as snapshots instead
+    (see ``imageframe.sources.snapshots``).
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -82,7 +82,7 @@ def test_manifest_files_link_to_image_files(spark):
     # Fields are split on spaces, so a path holding a space cannot be parsed.
     rejected = sorted((r["line_no"], r["reason"]) for r in quarantined_lines(lines).collect())
     assert rejected == [(1, "fields"), (1, "label")]
-    samples = prepare.build_samples(link, files, crop=64).collect()
+    samples = prepare.build_samples(clean_manifest(lines), files, crop=64, root_uri=_root_uri(files)).collect()
     assert len(samples) == 2 and all(len(r["data"]) == 1024 for r in samples)
     assert all(0.0 <= v <= 1.0 for r in samples for v in r["data"])
 
