@@ -13,18 +13,19 @@ import functools
 import heapq
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from imageframe.llm.text import RecentValues, small_batches, space_separated
 
-#: Contractions, letter runs, single numerals and runs of other characters, in ASCII words and in any.
-ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-PIECES = Regex(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+#: Contractions, letter runs, single numerals and runs of other characters.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+"
 
 
 def byte_characters() -> list[str]:
@@ -56,7 +57,8 @@ class BytePairEncoder:
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.splitter = pre_tokenizers.Split(PIECES, "isolated")
+        self.splitter = pre_tokenizers.Split(Regex(PIECES), "isolated")
+        self.find_pieces = regex.compile(PIECES).findall
         self.pieces = RecentValues(lambda new: map(self.merge, new), size=100_000)
         self.words = RecentValues(lambda new: map(self.word_ids, new))
 
@@ -93,9 +95,10 @@ class BytePairEncoder:
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a run of characters without white space."""
-        if word.isascii():
-            return b"".join(self.pieces.look_up(ASCII_PIECES.findall(word.lower())))
-        # Which characters are letters, and their lower case, depend on the version of Unicode.
+        if word.isprintable():
+            word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+            return b"".join(self.pieces.look_up(self.find_pieces(word)))
+        # Characters unknown to Python may be letters in the library's version of Unicode.
         pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word))
         return b"".join(self.pieces.look_up([piece for piece, _ in pieces]))
 
