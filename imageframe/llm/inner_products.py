@@ -41,7 +41,7 @@ SELECT q.vec_id AS query_id, row_number() OVER (PARTITION BY q.vec_id ORDER BY l
   v.vec_id, list_dot_product(q.x, v.x)::BIGINT AS score
 FROM v q JOIN v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0 QUALIFY rank <= 10"""
 
-FOUND = "query_row bigint, query_id bigint, score double, vec_id bigint, row bigint"
+FOUND = "query_row bigint, query_id bigint, score {}, vec_id bigint, row bigint"
 #: Stands for a missing id while scores are ranked, so that it comes last.
 NO_ID = 2**63 - 1
 
@@ -55,6 +55,31 @@ def _best(found: dict[str, np.ndarray], k: int) -> tuple[dict[str, np.ndarray],
     return {name: values[order][rank < k] for name, values in found.items()}, rank[rank < k] == k - 1
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray, query: np.ndarray, vector: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products of pairs of a query and a vector, none above ``largest``; exact for whole numbers.
+
+    Where doubles can't hold the products of whole numbers, these are split
+    into parts of 16 bits and summed with 64 bits, to whose range products are held.
+    """
+    few = len(query) * 16 < len(queries) * len(vectors)
+
+    def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", a[query], b[vector]) if few else (a @ b.T)[query, vector]
+
+    rough = product(queries.astype(float, copy=False), vectors.astype(float, copy=False))
+    if queries.dtype.kind == "f":
+        return rough
+    if largest <= 2**53:
+        return rough.astype(np.int64)
+    # The highest part has the sign.  Sums may wrap on the way, which leaves results within 64 bits right.
+    parts = [[(x >> shift & 0xFFFF if shift < 48 else x >> shift).astype(float) for shift in (0, 16, 32, 48)] for x in (queries, vectors)]
+    exact = np.zeros(len(rough), np.int64)
+    for i, j in ((i, j) for i in range(4) for j in range(4 - i)):
+        exact += product(parts[0][i], parts[1][j]).astype(np.int64) << 16 * (i + j)
+    exact[rough >= 2.0**63], exact[rough <= -(2.0**63)] = 2**63 - 1, 1 - 2**63
+    return exact
+
+
 class Search:
     """Finds the best vectors for some queries, given the scores that each must reach."""
 
@@ -65,7 +90,7 @@ class Search:
         width = queries.shape[1]
         self.cuts = [cut for cut in (width // 4, width // 2) if cut]
         self.rest = [np.linalg.norm(self.rotated[:, cut:], axis=1) for cut in self.cuts]
-        self.found = {n: np.empty(0, t) for n, t in (("query", int), ("score", float), ("vec_id", int), ("row", int))}
+        self.found = {n: np.empty(0, t) for n, t in (("query", int), ("score", queries.dtype), ("vec_id", int), ("row", int))}
 
     def add(self, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         length = np.linalg.norm(vectors, axis=1)
@@ -78,10 +103,7 @@ class Search:
         for at in range(0, len(reach), step):
             some = reach[at : at + step]
             query, vector = self._possible(some, rotated, rest, length)
-            if len(query) * 16 < len(some) * len(vectors):
-                score = np.einsum("ij,ij->i", self.queries[some[query]], vectors[vector])
-            else:
-                score = (self.queries[some] @ vectors.T)[query, vector]
+            score = _products(self.queries[some], vectors, query, vector, self.length[some].max() * length.max())
             query = some[query]
             good = (score >= self.least[query]) & (self.rows[query] != rows[vector])
             query, vector = query[good], vector[good]
@@ -108,14 +130,12 @@ class Search:
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each row of ``vectors`` that is a query.
 
-    ``vectors`` has ``vec_id`` (bigint) and ``embedding`` (doubles); other
-    columns are left alone.  Returns ``query_id, rank, vec_id, score``, ranks
+    ``vectors`` has ``vec_id`` (bigint) and ``embedding`` (doubles, or bigints
+    for exact scores of type bigint); other columns are left alone.  Returns ``query_id, rank, vec_id, score``, ranks
     from 1.  Every row but the query's own is searched, also other rows with
     its id or values.  Equal scores are ranked by ``vec_id``, a missing one
     last.  Vectors that are null or hold null or non-finite components take no
-    part; shorter vectors count as filled up with zeros.  Scores are exact if
-    all components are whole numbers and no product of two lengths exceeds
-    2^53.
+    part; shorter vectors count as filled up with zeros.
 
     Rounds take ever more runs of vectors, from the longest down, and each
     starts from the scores that the rounds before it reached: so tasks return
@@ -129,7 +149,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     ).filter(finite(F.col("embedding")))
     size = rows.agg(F.count("*").alias("n"), F.coalesce(F.max(F.size("embedding")), F.lit(0)).alias("width")).first()
     width, runs = max(1, size.width), max(1, -(-size.n // RUN))
-    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    length = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     folder = fresh_dir(spark, "vectors")
     (rows.withColumn("vec_id", F.coalesce("vec_id", F.lit(NO_ID))).withColumn("length", length)
      .repartitionByRange(runs, F.desc("length"), "row").sortWithinPartitions(F.desc("length"), "row")
@@ -144,7 +164,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
 
     queries = table.filter("is_query").select("row", "vec_id", "embedding")
     groups = -(-queries.count() * width // QUERY_VALUES)
-    results = spark.createDataFrame([], FOUND)
+    results = spark.createDataFrame([], FOUND.format(_component(table)))
     for group in range(groups):
         part = queries.filter(F.pmod(F.xxhash64("row"), F.lit(groups)) == group).toArrow()
         results = results.unionByName(_search_all(table, runs, part, rotation, k))
@@ -154,6 +174,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     )
 
 
+def _component(table: DataFrame) -> str:
+    """The type of the components, and so of the scores."""
+    return "bigint" if table.schema["embedding"].dataType.elementType.typeName() == "long" else "double"
+
+
 def _ranking() -> Window:
     return Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
 
@@ -162,7 +187,9 @@ def _search_all(table: DataFrame, runs: int, queries: pa.Table, rotation: np.nda
     """The k best of all vectors for one group of queries, written to a table."""
     spark = table.sparkSession
     tasks, width = spark.sparkContext.defaultParallelism, len(rotation)
-    values = matrix(queries["embedding"].combine_chunks(), width)
+    component = _component(table)
+    dtype = np.int64 if component == "bigint" else np.float64
+    values = matrix(queries["embedding"].combine_chunks(), width, dtype)
     rows, ids = queries["row"].to_numpy(), queries["vec_id"].to_numpy()
     least, place = np.full(len(rows), -np.inf), {row: at for at, row in enumerate(rows.tolist())}
     best, first, last = None, 0, 1
@@ -174,14 +201,14 @@ def _search_all(table: DataFrame, runs: int, queries: pa.Table, rotation: np.nda
             search = Search(values, rows, least, rotation, k)
             for batch in batches:
                 if len(batch):
-                    search.add(matrix(batch["embedding"], width), batch["vec_id"].to_numpy(), batch["row"].to_numpy())
+                    search.add(matrix(batch["embedding"], width, dtype), batch["vec_id"].to_numpy(), batch["row"].to_numpy())
             query, *found = search.found.values()
             yield pa.record_batch([rows[query], ids[query], *found], ["query_row", "query_id", "score", "vec_id", "row"])
 
         part = table.filter(F.col("run").between(first, last - 1))
         if last - first < tasks:
             part = part.repartition(tasks).sortWithinPartitions(F.desc("length"))
-        found = part.select("embedding", "vec_id", "row").mapInArrow(searched, FOUND)
+        found = part.select("embedding", "vec_id", "row").mapInArrow(searched, FOUND.format(component))
         found = found if best is None else found.unionByName(best)
         folder = fresh_dir(spark, "best-vectors")
         found.withColumn("rank", F.row_number().over(_ranking())).filter(F.col("rank") <= k).write.parquet(folder)

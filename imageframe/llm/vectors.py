@@ -18,20 +18,20 @@ def finite(values: Column) -> Column:
     return F.coalesce(known, F.lit(False))
 
 
-def whole_parts(values: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; those beyond 2^22 count as 2^22."""
+def whole_parts(values: Column, scale: int, largest: float = LARGEST) -> Column:
+    """``floor(scale * x)`` of every component of ``finite`` vectors; those beyond ``largest`` count as that."""
     return F.transform(
         values,
-        lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(LARGEST)), F.lit(-LARGEST))).cast("double"),
+        lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(largest)), F.lit(-largest))).cast("double"),
     )
 
 
-def matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, shorter ones filled up with zeros."""
+def matrix(lists: pa.ListArray, width: int, dtype: type = np.float64) -> np.ndarray:
+    """The vectors as rows of ``dtype``, shorter ones filled up with zeros."""
     sizes = lists.value_lengths().to_numpy()
-    values = lists.flatten().to_numpy().astype(np.float64, copy=False)
+    values = lists.flatten().to_numpy().astype(dtype, copy=False)
     if (sizes == width).all():
         return values.reshape(len(sizes), width)
-    rows = np.zeros((len(sizes), width))
+    rows = np.zeros((len(sizes), width), dtype)
     rows[np.arange(width) < sizes[:, None]] = values
     return rows

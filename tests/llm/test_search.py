@@ -50,6 +50,22 @@ def test_best_vectors_equal_brute_force(spark, monkeypatch, run, values):
     assert Counter(map(tuple, got.collect())) == want
 
 
+def test_vector_job_is_exact_for_all_finite_vectors_alone(spark, tmp_path):
+    # Made-up vectors: small and very large components, and some that are missing or not finite.
+    draw = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in np.float32(draw.normal(0, size, 16))]) for i, size in enumerate(np.tile([0.1, 5e3, 5e5], 100))]
+    for i, odd in ((0, None), (1, None), (2, float("nan")), (3, float("inf")), (4, -float("inf"))):
+        rows[i][1][7] = odd
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    known, want = [(i, [math.floor(1024 * x) for x in v]) for i, v in usable(rows)], []
+    for query, q in known:
+        if query % 100 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(q, v)), i) for i, v in known if i != query)
+            want += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:10], 1)]
+    assert max(score for *_, score in want) > 2**53
+    assert sorted(map(tuple, jobs.nearest_vectors(spark, str(tmp_path)).collect())) == want
+
+
 def test_bounds_prune_but_keep_all_best():
     """Vectors in a few directions: most pairs are never multiplied in full."""
     draw = np.random.default_rng(1)
