@@ -141,6 +141,17 @@ def test_stopped_runs_are_finished(spark, sf001, tmp_path):
     assert again == got
 
 
+def test_resumed_runs_end_at_their_planned_step(spark, sf001, tmp_path):
+    scale = sf001.replace("sf0.001", "sf0.01")
+    for name in ("manifest_lines", "image_files", "stopped_params"):
+        spark.read.parquet(f"{scale}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    last = spark.read.parquet(f"{scale}/stopped_params.parquet").groupBy("run_id").agg(F.max("steps_done").alias("last"))
+    runs = spark.read.parquet(f"{scale}/stopped_runs.parquet").join(last, "run_id").filter("optimizer = 'momentum'")
+    runs.withColumn("planned_steps", F.col("last") + 1).drop("last").write.parquet(f"{tmp_path}/stopped_runs.parquet")
+    (row,) = T.checkpoint_resume_run(spark, str(tmp_path)).collect()
+    assert row.steps == row.resumed_step + 1 and np.isfinite(row.val_loss)
+
+
 def test_training_on_all_rows_lowers_the_loss(spark, sf001):
     rounds = T.local_sgd_averaging(spark, sf001).orderBy("round").collect()
     assert len(rounds) == 10 and rounds[-1].loss < rounds[0].loss
