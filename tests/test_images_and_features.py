@@ -7,6 +7,7 @@ import os
 import urllib.parse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from imageframe.functions import kernels as K
 from imageframe.functions import tensor as T
 from imageframe.operators import features as feat
 from imageframe.operators import metrics as M
+from imageframe.operators import prepare
 from imageframe.plans import dataset, features, ingest, scoring
 from imageframe.session import fresh_dir
 from imageframe.sources.images import is_decodable
@@ -277,3 +279,12 @@ def test_streamed_images_get_the_scores_of_batch_scoring(spark, sf001):
 
 def images_decodable(spark, path: str) -> int:
     return spark.read.parquet(path).filter(is_decodable(F.col("image"))).count()
+
+
+def test_pixels_are_widened_a_few_rows_at_a_time():
+    pixels = np.arange(3000 * 4, dtype=np.uint32).astype(np.uint8).reshape(3000, 4)
+    batch = pa.record_batch([pa.array(range(3000)), pa.array([row.tobytes() for row in pixels])], ["line_id", "pix"])
+    parts = list(prepare._scale_batches([batch.slice(5)], 255.0, 4))
+    assert max(part.num_rows for part in parts) <= prepare.SLICE_ROWS
+    assert [i for part in parts for i in part["line_id"].to_pylist()] == [*range(5, 3000)]
+    assert (np.concatenate([part["data"].flatten().to_numpy() for part in parts]) == pixels[5:].reshape(-1) / 255.0).all()
